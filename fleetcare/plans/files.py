@@ -65,6 +65,20 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return sorted(out)
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Size in bytes of every file below `folder`, keyed by relative path."""
+    fs, p = _fs(spark, folder)
+    root = str(fs.makeQualified(p).toString()).rstrip("/") + "/"
+    it = fs.listFiles(p, True)
+    out = {}
+    while it.hasNext():
+        st = it.next()
+        full = str(st.getPath().toString())
+        if full.startswith(root):
+            out[full[len(root):]] = int(st.getLen())
+    return out
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove one control file that this run created itself."""
     fs, p = _fs(spark, path)
