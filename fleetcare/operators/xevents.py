@@ -79,3 +79,10 @@ WITH s AS (
 SELECT s.server_id, s.database_id, n.name AS database_name, s.alloc_unit_id, s.splits
 FROM s LEFT JOIN n ON s.server_id = n.server_id AND s.database_id = n.database_id
 """
+
+# Reference SQL (DuckDB): page splits per server and database.
+EVENT_HISTOGRAM_SQL = f"""
+SELECT server_id, database_id, count(*) AS page_splits
+FROM ({PARSED_EVENTS_SQL}) p WHERE object_name = 'transaction_log' AND operation = 11
+GROUP BY ALL
+"""
