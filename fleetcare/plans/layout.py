@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.plans import files as cf
 from fleetcare.plans import store
+from fleetcare.plans.store import utc_now
 from fleetcare.plans.deletes import import_table
 from fleetcare.plans.rewrite import read_files
 from fleetcare.session import new_work_dir
@@ -101,7 +102,7 @@ def snapshot_table(spark: SparkSession, df: DataFrame, snapshots: str, table_nam
     path = f"{snapshots}/{name}"
     store.create(df, path)
     source, copy = store.checksum(df), store.checksum(store.read(spark, path))
-    row = [(dt.datetime.utcnow(), table_name, name, copy_only, source[0], source == copy, path)]
+    row = [(utc_now(), table_name, name, copy_only, source[0], source == copy, path)]
     hist = spark.createDataFrame(row, SNAPSHOT_HISTORY)
     hist.coalesce(1).write.mode("append").parquet(f"{snapshots}/_history")
     return hist.select("table_name", "snapshot_name", "copy_only", "rows", "verified")
