@@ -33,3 +33,8 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="fleetcare-case-")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_props(spark):
+    return spark
