@@ -44,24 +44,43 @@ def key_of(b: dt.datetime | None) -> str:
     return MIN_KEY if b is None else b.strftime("%Y%m%dT%H%M%S")
 
 
-def _bounds_array(boundaries: list[dt.datetime]) -> Column:
-    return F.array(*[F.lit(b).cast("timestamp_ntz") for b in boundaries]).cast("array<timestamp_ntz>")
+def _count_at_or_below(col: Column, bounds: list, side: str, lo: int, hi: int) -> Column:
+    """Number of bounds[lo:hi] that lie below the value (at or below for
+    `right`), as a balanced tree of comparisons: log2(n) per row, all plain
+    expressions that stay inside generated code."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    b = F.lit(bounds[mid]).cast("timestamp_ntz")
+    below = b <= col if side == "right" else b < col
+    return F.when(below, _count_at_or_below(col, bounds, side, mid + 1, hi)).otherwise(
+        _count_at_or_below(col, bounds, side, lo, mid))
 
 
 def partition_number(col: Column, boundaries: list[dt.datetime], side: str = "right") -> Column:
     """1 + the number of boundaries at or below the value (`right`), or strictly
     below it (`left`). NULL values are in partition 1."""
-    bounds = _bounds_array(boundaries)
-    below = (lambda b: b <= col) if side == "right" else (lambda b: b < col)
-    return (F.lit(1) + F.size(F.filter(bounds, below))).cast("int")
+    bounds = sorted(boundaries)
+    n = _count_at_or_below(col, bounds, side, 0, len(bounds))
+    return F.when(col.isNull(), F.lit(1)).otherwise(n + 1).cast("int")
+
+
+def partition_table(spark: SparkSession, boundaries: list[dt.datetime]) -> DataFrame:
+    """(partition_number, lower_boundary, range_lower) of every partition: n + 1 rows."""
+    bounds = sorted(boundaries)
+    rows = [(1, None, MIN_KEY)] + [(i + 2, b, key_of(b)) for i, b in enumerate(bounds)]
+    return spark.createDataFrame(rows, "partition_number INT, lower_boundary TIMESTAMP_NTZ, range_lower STRING")
 
 
 def assign_partitions(df: DataFrame, col: str, boundaries: list[dt.datetime], side: str = "right") -> DataFrame:
-    """Add `partition_number`, `lower_boundary` and the folder key `range_lower`."""
-    n = partition_number(F.col(col), boundaries, side)
-    lower = F.when(n > 1, F.element_at(_bounds_array(boundaries), n - 1))
-    key = F.when(lower.isNull(), F.lit(MIN_KEY)).otherwise(F.date_format(lower, "yyyyMMdd'T'HHmmss"))
-    return df.withColumn("partition_number", n).withColumn("lower_boundary", lower).withColumn(KEY, key)
+    """Add `partition_number`, `lower_boundary` and the folder key `range_lower`.
+
+    The number comes from a comparison tree; the boundary and key come from the
+    partition list, which has one row per boundary and is broadcast.
+    """
+    parts = F.broadcast(partition_table(df.sparkSession, boundaries))
+    return df.withColumn("partition_number", partition_number(F.col(col), boundaries, side)).join(
+        parts, "partition_number", "left")
 
 
 def _fmt(b: dt.datetime | None, open_end: str) -> str:
@@ -214,8 +233,9 @@ def _switch_out(spark: SparkSession, path: str, m: store.Manifest, before: dt.da
             F.count(F.lit(1)).alias("n")).collect()}
         if staged_counts != source_counts:
             raise RuntimeError("staged partition counts differ from the source")
-        for n, b in moved_parts:
-            store.log(spark, path, "switch_out", f"partition {n}", f"lower={b.isoformat()} rows={staged_counts.get(key_of(b), 0)}")
+        store.log_steps(spark, path, "switch_out", [
+            (f"partition {n}", f"lower={b.isoformat()} rows={staged_counts.get(key_of(b), 0)}") for n, b in moved_parts
+        ])
         store.replace_files(spark, path, m, files, [])
     out = [(n, b, staged_counts.get(key_of(b), 0)) for n, b in moved_parts]
     return spark.createDataFrame(out, "partition_number INT, lower_boundary TIMESTAMP_NTZ, rows BIGINT")
