@@ -49,35 +49,32 @@ def head_blockers(requests: DataFrame, max_depth: int = 64) -> DataFrame:
     sessions they block directly or indirectly.
 
     The blocked-by edges of one sample are followed breadth first: each round
-    is one join of the reached set with the edges, keyed by sample and session,
-    and stops when no new session is reached. Chains are short, so there are
-    few rounds; the reached set is checkpointed every few rounds to keep the
-    plan small. Sessions that are only in cycles have no head.
+    is one join of the newly reached sessions with the edges, keyed by sample
+    and session, and stops when no new session is reached. Chains are short, so
+    there are few rounds. Each round's result is checkpointed to the shared
+    folder, so rounds do not recompute earlier ones and a lost executor only
+    repeats the current round. Sessions that are only in cycles have no head.
     """
     shared_dir(requests.sparkSession)
     edges = requests.filter(F.col("blocking_session_id") != 0).select(
         *SAMPLE, "session_id", F.col("blocking_session_id").alias("blocker")
-    ).distinct()
+    ).distinct().checkpoint()
     blocked = edges.select(*SAMPLE, F.col("session_id").alias("head")).distinct()
     heads = edges.select(*SAMPLE, F.col("blocker").alias("head")).distinct().join(blocked, [*SAMPLE, "head"], "left_anti")
     reached = heads.join(edges.withColumnRenamed("blocker", "head"), [*SAMPLE, "head"]).select(
         *SAMPLE, "head", "session_id"
-    )
+    ).distinct().checkpoint()
     frontier = reached
-    for depth in range(max_depth):
+    for _ in range(max_depth):
         step = frontier.withColumnRenamed("session_id", "blocker").join(edges, [*SAMPLE, "blocker"]).select(
             *SAMPLE, "head", "session_id"
         ).distinct()
-        frontier = step.join(reached, [*SAMPLE, "head", "session_id"], "left_anti")
-        if depth % 4 == 3:
-            frontier = frontier.checkpoint()
+        frontier = step.join(reached, [*SAMPLE, "head", "session_id"], "left_anti").checkpoint()
         if frontier.isEmpty():
             break
-        reached = reached.unionByName(frontier)
-        if depth % 4 == 3:
-            reached = reached.checkpoint()
+        reached = reached.unionByName(frontier).checkpoint()
     return reached.groupBy(*SAMPLE, F.col("head").alias("head_session_id")).agg(
-        F.countDistinct("session_id").alias("blocked_sessions")
+        F.count(F.lit(1)).alias("blocked_sessions")
     )
 
 
