@@ -21,7 +21,7 @@ def read_files(spark: SparkSession, path: str, m: store.Manifest, files: list[st
     base = f"{path}/data"
     df = spark.read.option("basePath", base).schema(
         StructType(schema.fields + [StructField(store.WRITE_COL, StringType())] + parts)
-    ).parquet(*[f"{base}/{f}" for f in files])
+    ).parquet(*store.scan_paths(path, m, files))
     return df.select(
         *schema.fieldNames(), *m.partition_by,
         F.regexp_extract(F.col("_metadata.file_path"), r"/data/(write=.*)$", 1).alias("_file"),

@@ -193,3 +193,15 @@ def test_cascade_deletes_children_first(spark):
         spark, parent, "state = 'OFFLINE'", ["server_id", "database_id"], [("files", child)]).collect()}
     assert out == {"files": (2, 0), "parent": (2, 0)}
     assert sorted(r.name for r in store.read(spark, child).collect()) == ["f3", "f4"]
+
+
+def test_reads_use_whole_folders_when_possible(spark):
+    data = [(i, D(2020, 1, 1 + i % 20), "void" if i < 3 else "open", 1.0) for i in range(60)]
+    path = deletes.import_table(spark.createDataFrame(data, SCHEMA).repartition(6), "sp")
+    m = store.manifest(spark, path)
+    assert store.scan_paths(path, m, m.files) == [f"{path}/data/{m.files[0].split('/')[0]}"]
+    deletes.batch_delete(spark, path, "status = 'void'", "id")
+    m2 = store.manifest(spark, path)
+    paths = store.scan_paths(path, m2, m2.files)
+    assert len(paths) < len(m2.files) + 1 and all(p.startswith(f"{path}/data/") for p in paths)
+    assert multiset(store.read(spark, path)) == sorted(r for r in data if r[2] != "void")
