@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcare.session import new_work_dir
-from fleetcare.streaming.common import export_glob, export_stream, run_available
+from fleetcare.streaming.common import event_time, export_glob, export_stream, run_available
 
 CAPTURE_COLUMNS = ("event_sequence", "server_id", "event_class", "database_id", "text_data", "application_name",
                    "login_name", "start_time", "duration", "reads", "cpu")
@@ -17,11 +17,15 @@ STATEMENT_KINDS = (10, 12, 41, 45)
 
 def capture_filter(events: DataFrame, kinds: Iterable[int] = STATEMENT_KINDS, columns: Iterable[str] = CAPTURE_COLUMNS,
                    database_id: int | None = None, text_like: str | None = None,
-                   exclude_app: str | None = None) -> DataFrame:
+                   exclude_app: str | None = None, dedupe_within: str | None = None) -> DataFrame:
     """Chosen event kinds and columns, filtered by database, case-insensitive
     text match and an excluded application (a NULL application is kept).
-    Each event is kept once; in a stream the seen event ids are checkpointed
-    state, so repeats that arrive much later are still dropped."""
+
+    Each event is kept once. In a stream the seen event ids are checkpointed
+    state; by default it is kept forever, so repeats that arrive much later
+    are still dropped. `dedupe_within` (such as "3 days") bounds that state
+    to repeats exported within that time of each other, by export time.
+    """
     df = events.filter(F.col("event_class").isin(list(kinds)) & F.col("text_data").isNotNull())
     if database_id is not None:
         df = df.filter(F.col("database_id") == database_id)
@@ -29,6 +33,9 @@ def capture_filter(events: DataFrame, kinds: Iterable[int] = STATEMENT_KINDS, co
         df = df.filter(F.col("text_data").ilike(text_like))
     if exclude_app is not None:
         df = df.filter(F.col("application_name").isNull() | (F.col("application_name") != exclude_app))
+    if dedupe_within and df.isStreaming:
+        return df.withColumn("_loaded", event_time("loaded_at")).withWatermark("_loaded", dedupe_within) \
+            .dropDuplicatesWithinWatermark(["event_sequence"]).select(*columns)
     return df.select(*columns).dropDuplicates(["event_sequence"])
 
 

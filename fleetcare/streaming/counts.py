@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetcare.operators.xevents import PAGE_SPLIT
 from fleetcare.session import new_work_dir
-from fleetcare.sources.events import parse_events
+from fleetcare.functions.xml import root_attribute
+from fleetcare.sources.events import iso_utc, parse_events
 from fleetcare.streaming.common import (
     KeyedSnapshotSink, event_time, export_glob, export_stream, run_available, wall_clock,
 )
@@ -16,15 +17,24 @@ HISTOGRAM_KEY = ["server_id", "database_id"]
 HOURLY_KEY = ["server_id", "window_start", "message_id"]
 
 
-def page_split_counts(events: DataFrame) -> DataFrame:
+def page_split_counts(events: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Running count of page splits per server and database.
 
     Rows equal in all columns count once: the stream keeps the counted rows as
     checkpointed de-duplication state, so a repeat arriving later, even after a
-    restart, is not counted again. Late rows count like any other.
+    restart, is not counted again. Late rows count like any other. By default
+    that state is kept forever; `dedupe_within` bounds it to repeats within
+    that time of the event, by event time.
     """
-    splits = events.filter(F.col("object_name") == "transaction_log").dropDuplicates()
-    parsed = parse_events(splits).filter(F.col("well_formed") & (F.col("operation") == PAGE_SPLIT))
+    splits = events.filter(F.col("object_name") == "transaction_log")
+    if dedupe_within and events.isStreaming:
+        stamp = iso_utc(root_attribute(F.col("event_data"), "event", "timestamp"))
+        timed = splits.withColumn("_stamp", stamp).withColumn("_t", event_time("_stamp"))
+        once = timed.withWatermark("_t", dedupe_within).dropDuplicatesWithinWatermark(list(events.columns))
+        parsed = parse_events(once.drop("_t", "_stamp"))
+    else:
+        parsed = parse_events(splits.dropDuplicates())
+    parsed = parsed.filter(F.col("well_formed") & (F.col("operation") == PAGE_SPLIT))
     return parsed.groupBy(*HISTOGRAM_KEY).agg(F.count(F.lit(1)).alias("page_splits"))
 
 

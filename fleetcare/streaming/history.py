@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcare.session import new_work_dir
-from fleetcare.streaming.common import export_glob, export_stream, run_available
+from fleetcare.streaming.common import event_time, export_glob, export_stream, run_available
 
 
-def new_backup_sets(backups: DataFrame) -> DataFrame:
+def new_backup_sets(backups: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Each backup set once, with the date it started. In a stream the ids seen
-    so far are checkpointed state, so a set exported again is not appended."""
-    return backups.dropDuplicates(["backup_set_id"]).withColumn("backup_date", F.to_date("backup_start_date"))
-
-
-def load_backup_history(backups: DataFrame, target: str, checkpoint: str, trigger: str | None = None):
+    so far are checkpointed state, so a set exported again is not appended;
+    `dedupe_within` bounds that state to re-exports within that time of the
+    backup's start."""
+    if dedupe_within and backups.isStreaming:
+        once = backups.withColumn("_start", event_time("backup_start_date")).withWatermark("_start", dedupe_within) \
+            .dropDuplicatesWithinWatermark(["backup_set_id"]).drop("_start")
+    else:
+        once = backups.dropDuplicates(["backup_set_id"])
+    return once.withColumn("backup_date", F.to_date("backup_start_date"))
+
+
+def load_backup_history(backups: DataFrame, target: str, checkpoint: str, trigger: str | None = None,
+                        dedupe_within: str | None = None):
     """Start the append stream into a Parquet table partitioned by backup date.
     The file sink commits each micro-batch once, so stopping and restarting at
     any point gives the same final table."""
-    w = new_backup_sets(backups).writeStream.format("parquet").partitionBy("backup_date").option(
+    w = new_backup_sets(backups, dedupe_within).writeStream.format("parquet").partitionBy("backup_date").option(
         "checkpointLocation", checkpoint)
     return (w.trigger(processingTime=trigger) if trigger else w.trigger(availableNow=True)).start(target)
 

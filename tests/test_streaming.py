@@ -129,3 +129,21 @@ def test_backup_history_stream_is_exactly_once(spark, scratch_dir):
     got = spark.read.parquet(out)
     assert got.count() == df.select("backup_set_id").distinct().count()
     assert got.groupBy("backup_set_id").count().filter("count > 1").count() == 0
+
+
+def test_bounded_dedupe_options_keep_results_on_ordered_input(spark, scratch_dir):
+    df, paths = split_export(spark, "xe_events", scratch_dir, parts=2)
+    src = os.path.join(scratch_dir, "src")
+    feed(spark, "xe_events", paths, src)
+    sink = counts.run_keyed(counts.page_split_counts(export_stream(spark, src, "xe_events", 1), dedupe_within="40 days"),
+                            scratch_dir, counts.HISTOGRAM_KEY)
+    got = sink.read(spark, [*counts.HISTOGRAM_KEY, "page_splits"])
+    assert multiset(got) == multiset(counts.page_split_counts(df))
+    out, ck = os.path.join(scratch_dir, "cap"), os.path.join(scratch_dir, "cap_ck")
+    tsrc = os.path.join(scratch_dir, "tsrc")
+    tdf, tpaths = split_export(spark, "trace_events", os.path.join(scratch_dir, "t"), parts=2)
+    feed(spark, "trace_events", tpaths, tsrc)
+    kw = dict(text_like="%dbo.orders%", exclude_app="HealthProbe")
+    run_available(capture.capture_events(export_stream(spark, tsrc, "trace_events", 1), out, ck, None,
+                                         dedupe_within="60 days", **kw))
+    assert multiset(spark.read.parquet(out)) == multiset(capture.capture_filter(tdf, **kw))
