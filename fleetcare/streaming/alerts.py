@@ -75,25 +75,39 @@ class ThrottleSink:
     stored events of those groups only, so events arriving out of order,
     however late, still take their place in time order. Results go to a keyed
     snapshot sink: the current firings of each group.
+
+    The event table is partitioned by a hash bucket of (server, rule); a batch
+    names at most `buckets` buckets, so reads are pruned to the folders of the
+    groups it touched rather than the whole history.
     """
 
-    def __init__(self, path: str, cooldown_s: int = 60):
+    BUCKET = "group_bucket"
+
+    def __init__(self, path: str, cooldown_s: int = 60, buckets: int = 256):
         self.events = f"{path}/events"
         self.firings = KeyedSnapshotSink(f"{path}/firings", GROUP)
         self.cooldown_s = cooldown_s
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.lpad(F.pmod(F.xxhash64(*GROUP), F.lit(self.buckets)).cast("string"), 4, "0")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = routed(batch).persist()
+        fresh = routed(batch).withColumn(self.BUCKET, self._bucket()).persist()
         try:
+            names = sorted(r[0] for r in fresh.select(self.BUCKET).distinct().collect())
             m = store.latest_manifest(spark, self.events)
             if m is None:
-                store.create(fresh, self.events)
-            else:
-                new = fresh.join(store.read(spark, self.events).select("event_id"), "event_id", "left_anti")
-                store.replace_files(spark, self.events, m, [], store.write_files(new, self.events))
+                store.create(fresh, self.events, partition_by=[self.BUCKET])
+            elif names:
+                seen = store.read(spark, self.events).filter(F.col(self.BUCKET).isin(names)).select(self.BUCKET, "event_id")
+                new = fresh.join(seen, [self.BUCKET, "event_id"], "left_anti")
+                store.replace_files(spark, self.events, m, [], store.write_files(new, self.events, [self.BUCKET]))
+            if not names:
+                return
             touched = fresh.select(*GROUP).distinct()
-            stored = store.read(spark, self.events).join(touched, GROUP, "left_semi")
+            stored = store.read(spark, self.events).filter(F.col(self.BUCKET).isin(names)).join(touched, GROUP, "left_semi")
             fired = throttle(stored, self.cooldown_s).groupBy(*GROUP).agg(
                 F.collect_list(F.struct(*FIRING_COLS[2:])).alias("firings"))
             self.firings(touched.join(fired, GROUP, "left"), batch_id)
