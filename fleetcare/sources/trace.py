@@ -29,13 +29,22 @@ def invalid(classes: Iterable[int] = KNOWN_CLASSES) -> Column:
 
 
 def _append_new(df: DataFrame, path: str, key: str, order: list[str], partition_by: list[str]) -> None:
+    """Append the rows of `df` whose key the table does not hold yet.
+
+    Copies of an event share their start day, so when the table is split by
+    day only the days present in the input are read for the check (the list
+    of days is small control data), not the whole history.
+    """
     spark = df.sparkSession
     m = store.latest_manifest(spark, path)
     if m is None:
         store.create(df, path, partition_by=partition_by, order_by=order)
         return
-    existing = store.read(spark, path).select(key)
-    fresh = df.join(existing, key, "left_anti")
+    existing = store.read(spark, path)
+    if partition_by:
+        days = [r[0] for r in df.select(*partition_by).distinct().collect()]
+        existing = existing.filter(F.col(partition_by[0]).isin(days))
+    fresh = df.join(existing.select(key), key, "left_anti")
     added = store.write_files(fresh.repartitionByRange(*order).sortWithinPartitions(*order), path, partition_by)
     store.replace_files(spark, path, m, [], added)
 

@@ -205,3 +205,20 @@ def test_reads_use_whole_folders_when_possible(spark):
     paths = store.scan_paths(path, m2, m2.files)
     assert len(paths) < len(m2.files) + 1 and all(p.startswith(f"{path}/data/") for p in paths)
     assert multiset(store.read(spark, path)) == sorted(r for r in data if r[2] != "void")
+
+
+def test_load_trace_rerun_adds_nothing(spark, scratch_dir):
+    from fleetcare.sources import trace as trace_load
+    from fleetcare.sources.tables import read_table
+
+    from .conftest import data_root
+
+    t = read_table(spark, data_root("0.01"), "trace_events")
+    target, quarantine = os.path.join(scratch_dir, "trace"), os.path.join(scratch_dir, "q")
+    first = trace_load.load_trace(t.limit(4000), target, quarantine).count()
+    total = trace_load.load_trace(t, target, quarantine).count()
+    again = trace_load.load_trace(t, target, quarantine).count()
+    assert first <= total == again
+    good = store.read(spark, target).count()
+    bad = store.read(spark, quarantine).count()
+    assert good + bad == t.select("event_sequence").distinct().count()
