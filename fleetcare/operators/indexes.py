@@ -124,9 +124,10 @@ def redundant_indexes(signatures: DataFrame) -> DataFrame:
     )
 
 
-def heap_tables(catalog: DataFrame) -> DataFrame:
+def heap_tables(catalog: DataFrame, indexed: bool | None = None) -> DataFrame:
     """User tables and views with a heap entry and no clustered index, with row
-    count and number of other indexes (0 means no index at all)."""
+    count and number of other indexes (0 means no index at all). `indexed`
+    True keeps heaps with some other index, False those with none."""
     objs = catalog.filter(F.col("object_type").isin("U", "V") & ~F.col("is_ms_shipped"))
     per_obj = objs.groupBy(*OBJECT).agg(
         F.min("schema_name").alias("schema_name"),
@@ -137,9 +138,10 @@ def heap_tables(catalog: DataFrame) -> DataFrame:
         F.count_if(F.col("index_id") == 1).alias("clustered_rows"),
         F.count_distinct(F.when(F.col("index_id") > 0, F.col("index_id"))).alias("other_indexes"),
     )
-    return per_obj.filter((F.col("heap_rows") > 0) & (F.col("clustered_rows") == 0)).select(
-        *OBJECT, "schema_name", "object_name", "object_type", "rows", "other_indexes"
-    )
+    heaps = per_obj.filter((F.col("heap_rows") > 0) & (F.col("clustered_rows") == 0))
+    if indexed is not None:
+        heaps = heaps.filter((F.col("other_indexes") > 0) == F.lit(indexed))
+    return heaps.select(*OBJECT, "schema_name", "object_name", "object_type", "rows", "other_indexes")
 
 
 def inactive_indexes(catalog: DataFrame) -> DataFrame:

@@ -30,6 +30,16 @@ def plan_costs(plans: DataFrame, database_id: int | None = None) -> DataFrame:
     ).orderBy(F.desc("subtree_cost"))
 
 
+def cached_plans(plans: DataFrame, database_id: int | None = None) -> DataFrame:
+    """Cached plans with use count, size in KB, cache object type and text,
+    most used first; optionally only those of one database."""
+    df = plans if database_id is None else plans.filter(F.col("database_id") == database_id)
+    return df.select(
+        "server_id", "database_id", "plan_handle", "usecounts", int_div(F.col("size_in_bytes"), 1024).alias("size_kb"),
+        "cacheobjtype", "objtype", "query_text",
+    ).orderBy(F.desc("usecounts"))
+
+
 def plan_reuse(plans: DataFrame) -> DataFrame:
     """Cached plans per identical statement text on each server, most plans first."""
     return plans.filter(F.col("query_text").isNotNull()).groupBy("server_id", "query_text").agg(

@@ -17,14 +17,16 @@ HISTOGRAM_KEY = ["server_id", "database_id"]
 HOURLY_KEY = ["server_id", "window_start", "message_id"]
 
 
-def page_split_counts(events: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def page_split_counts(events: DataFrame, dedupe_within: str | None = None,
+                      by: tuple[str, ...] = tuple(HISTOGRAM_KEY), database_id: int | None = None) -> DataFrame:
     """Running count of page splits per server and database.
 
     Rows equal in all columns count once: the stream keeps the counted rows as
     checkpointed de-duplication state, so a repeat arriving later, even after a
     restart, is not counted again. Late rows count like any other. By default
     that state is kept forever; `dedupe_within` bounds it to repeats within
-    that time of the event, by event time.
+    that time of the event, by event time. `by` picks the key, for instance
+    ("server_id", "alloc_unit_id") with `database_id` set to one database.
     """
     splits = events.filter(F.col("object_name") == "transaction_log")
     if dedupe_within and events.isStreaming:
@@ -35,7 +37,9 @@ def page_split_counts(events: DataFrame, dedupe_within: str | None = None) -> Da
     else:
         parsed = parse_events(splits.dropDuplicates())
     parsed = parsed.filter(F.col("well_formed") & (F.col("operation") == PAGE_SPLIT))
-    return parsed.groupBy(*HISTOGRAM_KEY).agg(F.count(F.lit(1)).alias("page_splits"))
+    if database_id is not None:
+        parsed = parsed.filter(F.col("database_id") == database_id)
+    return parsed.groupBy(*by).agg(F.count(F.lit(1)).alias("page_splits"))
 
 
 def hourly_errors(errors: DataFrame, lateness: str = "6 hours") -> DataFrame:

@@ -104,3 +104,27 @@ def test_statement_text_keeps_line_breaks(spark):
     assert rows[1].well_formed and not rows[2].well_formed
     assert rows[1].sql_text == "  a < b\r\n &lt; c  "
     assert rows[1].event_time == dt.datetime(2024, 3, 1, 0, 0, 1, 500000) and rows[1].duration == 2500
+
+
+def test_heap_filter_and_plan_listing(spark):
+    from fleetcare.operators import indexes, plancache
+
+    root = data_root("0.01")
+    cat = read_table(spark, root, "index_catalog")
+    all_heaps = indexes.heap_tables(cat).count()
+    with_idx = indexes.heap_tables(cat, indexed=True).count()
+    without = indexes.heap_tables(cat, indexed=False).count()
+    assert with_idx + without == all_heaps
+    plans = plancache.cached_plans(read_table(spark, root, "plan_cache"), database_id=5).collect()
+    assert all(p.database_id == 5 for p in plans)
+    assert [p.usecounts for p in plans] == sorted((p.usecounts for p in plans), reverse=True)
+
+
+def test_page_splits_per_allocation_unit_in_one_database(spark):
+    from fleetcare.streaming import counts
+
+    xe = read_table(spark, data_root("0.01"), "xe_events")
+    per_db = {r.database_id: r.page_splits for r in counts.page_split_counts(xe).filter("server_id = 1").collect()}
+    db = next(iter(per_db))
+    units = counts.page_split_counts(xe, by=("server_id", "alloc_unit_id"), database_id=db).filter("server_id = 1")
+    assert sum(r.page_splits for r in units.collect()) == per_db[db]
