@@ -18,7 +18,8 @@ HOURLY_KEY = ["server_id", "window_start", "message_id"]
 
 
 def page_split_counts(events: DataFrame, dedupe_within: str | None = None,
-                      by: tuple[str, ...] = tuple(HISTOGRAM_KEY), database_id: int | None = None) -> DataFrame:
+                      by: tuple[str, ...] = tuple(HISTOGRAM_KEY), database_id: int | None = None,
+                      window: str | None = None, lateness: str = "1 hour") -> DataFrame:
     """Running count of page splits per server and database.
 
     Rows equal in all columns count once: the stream keeps the counted rows as
@@ -27,6 +28,9 @@ def page_split_counts(events: DataFrame, dedupe_within: str | None = None,
     that state is kept forever; `dedupe_within` bounds it to repeats within
     that time of the event, by event time. `by` picks the key, for instance
     ("server_id", "alloc_unit_id") with `database_id` set to one database.
+    With `window` (such as "1 hour") counts are per tumbling event-time window
+    and a window's state is dropped once the watermark, `lateness` behind the
+    newest event, passes its end.
     """
     splits = events.filter(F.col("object_name") == "transaction_log")
     if dedupe_within and events.isStreaming:
@@ -39,7 +43,13 @@ def page_split_counts(events: DataFrame, dedupe_within: str | None = None,
     parsed = parsed.filter(F.col("well_formed") & (F.col("operation") == PAGE_SPLIT))
     if database_id is not None:
         parsed = parsed.filter(F.col("database_id") == database_id)
-    return parsed.groupBy(*by).agg(F.count(F.lit(1)).alias("page_splits"))
+    if window is None:
+        return parsed.groupBy(*by).agg(F.count(F.lit(1)).alias("page_splits"))
+    timed = parsed.withColumn("_t", event_time("event_time"))
+    if parsed.isStreaming:
+        timed = timed.withWatermark("_t", lateness)
+    return timed.groupBy(*by, F.window("_t", window).alias("w")).agg(F.count(F.lit(1)).alias("page_splits")).select(
+        *by, wall_clock(F.col("w.start")).alias("window_start"), "page_splits")
 
 
 def hourly_errors(errors: DataFrame, lateness: str = "6 hours") -> DataFrame:

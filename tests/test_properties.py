@@ -128,3 +128,12 @@ def test_page_splits_per_allocation_unit_in_one_database(spark):
     db = next(iter(per_db))
     units = counts.page_split_counts(xe, by=("server_id", "alloc_unit_id"), database_id=db).filter("server_id = 1")
     assert sum(r.page_splits for r in units.collect()) == per_db[db]
+
+
+def test_windowed_page_splits_sum_to_totals(spark):
+    from fleetcare.streaming import counts
+
+    xe = read_table(spark, data_root("0.01"), "xe_events")
+    total = {(r.server_id, r.database_id): r.page_splits for r in counts.page_split_counts(xe).collect()}
+    hourly = counts.page_split_counts(xe, window="1 hour").groupBy("server_id", "database_id").sum("page_splits")
+    assert {(r[0], r[1]): r[2] for r in hourly.collect()} == total
