@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcare.functions.numeric import int_div
+from fleetcare.functions.times import ntz
 from fleetcare.sources.tables import read_table
 
 MB = 1048576
@@ -26,7 +27,7 @@ VERSION_NAMES = {
 
 
 def _ts(t: dt.datetime) -> Column:
-    return F.lit(t).cast("timestamp_ntz")
+    return ntz(t)
 
 
 def inventory(databases: DataFrame) -> DataFrame:

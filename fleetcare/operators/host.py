@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcare.functions.numeric import int_div
+from fleetcare.functions.times import ntz
 
 # Scheduler-monitor ring buffer records and the host tick count at capture.
 RING_BUFFER_SCHEMA = "server_id BIGINT, captured_at TIMESTAMP_NTZ, ring_buffer_type STRING, timestamp BIGINT, record STRING"
@@ -97,7 +98,7 @@ def job_cadence(jobs: DataFrame, activity: DataFrame, unit: str = "day") -> Data
 def upcoming_jobs(jobs: DataFrame, activity: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Enabled jobs with a run scheduled after `as_of`, one row per activity row."""
     return jobs.filter("enabled").join(activity, ["server_id", "job_id"]).filter(
-        F.col("next_scheduled_run_date") > F.lit(as_of).cast("timestamp_ntz"))
+        F.col("next_scheduled_run_date") > ntz(as_of))
 
 
 def search_parameters(folders: DataFrame, projects: DataFrame, variables: DataFrame, references: DataFrame,

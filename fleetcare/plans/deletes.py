@@ -10,6 +10,7 @@ from dateutil.relativedelta import relativedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetcare.functions.times import ntz
 from fleetcare.plans import store
 from fleetcare.plans.rewrite import DOOMED, delete_rows, read_files
 from fleetcare.session import new_work_dir
@@ -131,7 +132,7 @@ def expire_rows(spark: SparkSession, path: str, time_col: str, as_of: dt.datetim
         if months is None:
             raise ValueError("give months or cutoff")
         cutoff = as_of - relativedelta(months=months)
-    limit = F.lit(cutoff).cast("timestamp_ntz")
+    limit = ntz(cutoff)
     m = store.begin(spark, path, "expire_rows")
     try:
         day_col = m.properties.get("day_partition_of") == time_col and m.partition_by and m.partition_by[0]

@@ -16,6 +16,7 @@ from dateutil.relativedelta import relativedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcare.functions.times import ntz
 from fleetcare.plans import store
 from fleetcare.plans.rewrite import read_files
 from fleetcare.session import new_work_dir
@@ -51,7 +52,7 @@ def _count_at_or_below(col: Column, bounds: list, side: str, lo: int, hi: int) -
     if lo >= hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    b = F.lit(bounds[mid]).cast("timestamp_ntz")
+    b = ntz(bounds[mid])
     below = b <= col if side == "right" else b < col
     return F.when(below, _count_at_or_below(col, bounds, side, mid + 1, hi)).otherwise(
         _count_at_or_below(col, bounds, side, lo, mid))
@@ -278,7 +279,7 @@ def purge_partitions(spark: SparkSession, path: str, purge_date: dt.datetime, re
             store.replace_files(spark, staging, sm, sm.files, [])
         store.log(spark, staging, op, "discard", f"rows={removed_rows}", None, requestor, approver)
         m2 = store.manifest(spark, path)
-        left = store.read(spark, path).filter(F.col(col) < F.lit(floored).cast("timestamp_ntz")).count()
+        left = store.read(spark, path).filter(F.col(col) < ntz(floored)).count()
         if left:
             raise RuntimeError(f"{left} rows before {floored} remain; boundaries kept")
         kept = [b for b in bounds if b >= floored]
