@@ -45,11 +45,16 @@ def _int_avg(c: str) -> Column:
     return int_div(F.sum(c), F.count(c))
 
 
-def trace_summary(trace: DataFrame, text_like: str = "%usp_getorder%", by: Iterable[str] = ("server_id",)) -> DataFrame:
+def trace_summary(trace: DataFrame, text_contains: str | None = "usp_getorder", by: Iterable[str] = ("server_id",),
+                  text_like: str | None = None) -> DataFrame:
     """Minimum, integer average and maximum of duration, reads and CPU for
-    events whose text matches `text_like` ignoring case, per group."""
+    events whose text contains `text_contains` ignoring case (taken literally,
+    so `_` and `%` are plain characters), or matches the LIKE pattern
+    `text_like` ignoring case, per group."""
     by = list(by)
-    df = distinct_events(trace.filter(F.col("text_data").ilike(text_like)))
+    text = F.col("text_data")
+    match = text.ilike(text_like) if text_like is not None else F.lower(text).contains(text_contains.lower())
+    df = distinct_events(trace.filter(match))
     aggs = [F.count(F.lit(1)).alias("statements")]
     for c in ("duration", "reads", "cpu"):
         aggs += [F.min(c).alias(f"min_{c}"), _int_avg(c).alias(f"avg_{c}"), F.max(c).alias(f"max_{c}")]
@@ -141,7 +146,7 @@ FROM trace_events WHERE duration > 1000000
 
 # Reference SQL (DuckDB): duration, reads and CPU summary of matching statements.
 TRACE_SUMMARY_SQL = """
-WITH d AS (SELECT DISTINCT * FROM trace_events WHERE text_data ILIKE '%usp_getorder%')
+WITH d AS (SELECT DISTINCT * FROM trace_events WHERE contains(lower(text_data), 'usp_getorder'))
 SELECT server_id, count(*) AS statements,
   min(duration) AS min_duration, CAST(trunc(sum(duration) / count(duration)) AS BIGINT) AS avg_duration, max(duration) AS max_duration,
   min(reads) AS min_reads, CAST(trunc(sum(reads) / count(reads)) AS BIGINT) AS avg_reads, max(reads) AS max_reads,

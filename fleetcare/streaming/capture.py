@@ -17,9 +17,11 @@ STATEMENT_KINDS = (10, 12, 41, 45)
 
 def capture_filter(events: DataFrame, kinds: Iterable[int] = STATEMENT_KINDS, columns: Iterable[str] = CAPTURE_COLUMNS,
                    database_id: int | None = None, text_like: str | None = None,
-                   exclude_app: str | None = None, dedupe_within: str | None = None) -> DataFrame:
+                   exclude_app: str | None = None, dedupe_within: str | None = None,
+                   text_contains: str | None = None) -> DataFrame:
     """Chosen event kinds and columns, filtered by database, case-insensitive
-    text match and an excluded application (a NULL application is kept).
+    text match (a LIKE pattern, or a literal substring with `text_contains`)
+    and an excluded application (a NULL application is kept).
 
     Each event is kept once. In a stream the seen event ids are checkpointed
     state; by default it is kept forever, so repeats that arrive much later
@@ -31,6 +33,8 @@ def capture_filter(events: DataFrame, kinds: Iterable[int] = STATEMENT_KINDS, co
         df = df.filter(F.col("database_id") == database_id)
     if text_like is not None:
         df = df.filter(F.col("text_data").ilike(text_like))
+    if text_contains is not None:
+        df = df.filter(F.lower("text_data").contains(text_contains.lower()))
     if exclude_app is not None:
         df = df.filter(F.col("application_name").isNull() | (F.col("application_name") != exclude_app))
     if dedupe_within and df.isStreaming:
@@ -52,7 +56,7 @@ def capture_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Capture order-table statements, except health probes, from the trace export."""
     work = new_work_dir(spark, "capture")
     q = capture_events(export_stream(spark, export_glob(root, "trace_events"), "trace_events"), f"{work}/out",
-                       f"{work}/checkpoint", trigger=None, text_like="%dbo.orders%", exclude_app="HealthProbe")
+                       f"{work}/checkpoint", trigger=None, text_contains="dbo.orders", exclude_app="HealthProbe")
     run_available(q)
     return spark.read.parquet(f"{work}/out")
 
@@ -62,6 +66,6 @@ CAPTURE_EVENTS_SQL = """
 SELECT DISTINCT event_sequence, server_id, event_class, database_id, text_data, application_name, login_name,
   start_time, duration, reads, cpu
 FROM trace_events
-WHERE event_class IN (10, 12, 41, 45) AND text_data ILIKE '%dbo.orders%'
+WHERE event_class IN (10, 12, 41, 45) AND contains(lower(text_data), 'dbo.orders')
   AND (application_name IS NULL OR application_name <> 'HealthProbe')
 """
