@@ -222,3 +222,21 @@ def test_load_trace_rerun_adds_nothing(spark, scratch_dir):
     good = store.read(spark, target).count()
     bad = store.read(spark, quarantine).count()
     assert good + bad == t.select("event_sequence").distinct().count()
+
+
+def test_failure_before_publish_leaves_table_unchanged(spark, table, monkeypatch):
+    before_version = store.manifest(spark, table).version
+    before = multiset(store.read(spark, table))
+
+    def broken_commit(*args, **kwargs):
+        raise RuntimeError("injected failure before publishing")
+
+    monkeypatch.setattr(store, "commit", broken_commit)
+    with pytest.raises(RuntimeError):
+        partitions.merge_partitions(spark, table, D(2020, 2, 1))
+    monkeypatch.undo()
+    assert store.manifest(spark, table).version == before_version
+    assert multiset(store.read(spark, table)) == before
+    assert not store.unfinished(spark, table)
+    partitions.merge_partitions(spark, table, D(2020, 2, 1))
+    assert multiset(store.read(spark, table).drop("range_lower")) == sorted(r[:-1] for r in before)

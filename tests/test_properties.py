@@ -137,3 +137,19 @@ def test_windowed_page_splits_sum_to_totals(spark):
     total = {(r.server_id, r.database_id): r.page_splits for r in counts.page_split_counts(xe).collect()}
     hourly = counts.page_split_counts(xe, window="1 hour").groupBy("server_id", "database_id").sum("page_splits")
     assert {(r[0], r[1]): r[2] for r in hourly.collect()} == total
+
+
+def test_a_second_server_with_the_same_ids_changes_nothing(spark):
+    from fleetcare.operators import indexes, waits
+
+    root = data_root("0.01")
+    w = read_table(spark, root, "wait_snapshots")
+    cat = read_table(spark, root, "index_catalog")
+    shifted = lambda df: df.withColumn("server_id", F.col("server_id") + 10**9)
+    one = sorted(tuple(r) for r in waits.top_waits(w).filter("server_id < 1000000000").collect())
+    two = sorted(tuple(r) for r in waits.top_waits(w.unionByName(shifted(w))).filter("server_id < 1000000000").collect())
+    assert one == two
+    sig = indexes.index_signatures
+    a = sorted(str(tuple(r)) for r in sig(cat).collect())
+    b = sorted(str(tuple(r)) for r in sig(cat.unionByName(shifted(cat))).filter("server_id < 1000000000").collect())
+    assert a == b

@@ -98,11 +98,17 @@ def test_throttle_exactly_at_cooldown_and_rule_priority(spark):
 def test_throttle_stream_equals_batch(spark, scratch_dir):
     df, paths = split_export(spark, "error_events", scratch_dir)
     src = os.path.join(scratch_dir, "src")
-    feed(spark, "error_events", paths, src)
+    feed(spark, "error_events", paths[:2], src)
     sink = alerts.ThrottleSink(os.path.join(scratch_dir, "sink"))
-    q = export_stream(spark, src, "error_events", 1).writeStream.foreachBatch(sink).option(
-        "checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start()
-    run_available(q)
+    for _ in range(2):
+        q = export_stream(spark, src, "error_events", 1).writeStream.foreachBatch(sink).option(
+            "checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start()
+        run_available(q)
+        for i, p in enumerate(paths[2:]):
+            f = [x for x in os.listdir(p) if x.endswith(".parquet")][0]
+            target = os.path.join(src, f"late{i}.parquet")
+            if not os.path.exists(target):
+                os.link(os.path.join(p, f), target)
     assert multiset(sink.read(spark)) == multiset(alerts.throttled_alerts(df).select(*alerts.FIRING_COLS))
 
 
