@@ -80,3 +80,95 @@ JOIN k c ON c.server_id = a.server_id AND c.sample_seq = a.sample_seq + 2
 JOIN k d ON d.server_id = a.server_id AND d.sample_seq = a.sample_seq + 3
 WHERE a.blocked AND b.blocked AND c.blocked AND d.blocked
 """
+
+
+ALERT_SCHEMA = "server_id BIGINT, first_sample_seq BIGINT, last_sample_seq BIGINT, alert_us BIGINT"
+RUN_STATE_SCHEMA = ("seqs ARRAY<BIGINT>, blocked ARRAY<BOOLEAN>, secondary ARRAY<BOOLEAN>, last_us ARRAY<BIGINT>, "
+                    "final ARRAY<BOOLEAN>")
+
+
+def _run_step(samples: int, horizon_us: int):
+    """State step per server: fold sample flags, finalize samples the
+    watermark has passed, and alert once for each run whose samples are all
+    final and blocked. A final sample leaves the state once the samples after
+    it are final too, or once it is older than the horizon behind the
+    watermark, so state stays small however long the stream runs. Sample
+    numbers are not assumed to follow capture time: overlapping sampling runs
+    interleave."""
+    import pandas as pd
+
+    def step(key, frames, state):
+        server_id = int(key[0])
+        cur: dict[int, list] = {}
+        if state.exists:
+            seqs, bl, sec, last, fin = state.get
+            cur = {int(s): [bool(b), bool(x), int(t), bool(f)] for s, b, x, t, f in zip(seqs, bl, sec, last, fin)}
+        for pdf in frames:
+            g = pdf.groupby("sample_seq").agg(b=("blocked", "max"), x=("secondary", "max"), t=("t_us", "max"))
+            for s, r in g.iterrows():
+                s = int(s)
+                if s in cur:
+                    if cur[s][3]:
+                        continue
+                    cur[s] = [cur[s][0] or bool(r.b), cur[s][1] or bool(r.x), max(cur[s][2], int(r.t)), False]
+                else:
+                    cur[s] = [bool(r.b), bool(r.x), int(r.t), False]
+        wm = state.getCurrentWatermarkMs() * 1000
+        newly = [s for s, v in cur.items() if not v[3] and v[2] < wm]
+        for s in newly:
+            cur[s][3] = True
+        out, seen = [], set()
+        for s in newly:
+            for start in range(s - samples + 1, s + 1):
+                run = [cur.get(start + i) for i in range(samples)]
+                if start in seen or any(v is None or not v[3] for v in run):
+                    continue
+                seen.add(start)
+                if all(v[0] and not v[1] for v in run):
+                    out.append((server_id, start, start + samples - 1, run[-1][2]))
+        pending = [s for s, v in cur.items() if not v[3]]
+
+        def decided(s: int) -> bool:
+            # Every run holding s is judged once s and the samples after it are
+            # final; a gap older than the horizon will never be filled.
+            after = all((s + i) in cur and cur[s + i][3] for i in range(1, samples))
+            return cur[s][3] and (after or cur[s][2] < wm - horizon_us)
+
+        cur = {s: v for s, v in cur.items() if not decided(s)}
+        if cur:
+            ordered = sorted(cur)
+            state.update((ordered, [cur[s][0] for s in ordered], [cur[s][1] for s in ordered],
+                          [cur[s][2] for s in ordered], [cur[s][3] for s in ordered]))
+            if pending:
+                state.setTimeoutTimestamp(max(cur[s][2] for s in pending) // 1000 + 1)
+        else:
+            state.remove()
+        yield pd.DataFrame(out, columns=["server_id", "first_sample_seq", "last_sample_seq", "alert_us"])
+
+    return step
+
+
+def sustained_blocking_stream(requests: DataFrame, samples: int = 4, lateness: str = "2 minutes",
+                              horizon_s: int = 3600) -> DataFrame:
+    """Alert rows from a request stream with state bounded by a watermark.
+
+    Rows are grouped per server; a sample becomes final once the watermark
+    (`lateness` behind the newest capture time) passes its capture time, and a
+    run is judged once, when all its samples are final. Each server's state
+    keeps only unfinished samples and final ones a run may still need (at most
+    `horizon_s` seconds behind the watermark). Rows later than `lateness` are
+    not counted. Emits in append mode.
+    """
+    from fleetcare.streaming.common import event_time, wall_clock
+
+    rows = requests.select(
+        "server_id", "sample_seq",
+        (F.col("blocking_session_id") != 0).alias("blocked"),
+        F.coalesce(F.col("replica_role") == 2, F.lit(False)).alias("secondary"),
+        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', captured_at)").alias("t_us"),
+        event_time("captured_at").alias("event_ts"),
+    ).withWatermark("event_ts", lateness)
+    alerts = rows.groupBy("server_id").applyInPandasWithState(
+        _run_step(samples, horizon_s * 1_000_000), ALERT_SCHEMA, RUN_STATE_SCHEMA, "append", "EventTimeTimeout")
+    return alerts.select("server_id", "first_sample_seq", "last_sample_seq",
+                         wall_clock(F.timestamp_micros("alert_us")).alias("alert_time"))

@@ -26,7 +26,7 @@ def split_export(spark, table, folder, parts=4, arrival=None):
     in arrival order when an arrival column is given, else at random."""
     df = read_table(spark, data_root("0.01"), table)
     if arrival:
-        tiled = df.withColumn("_tile", F.ntile(parts).over(Window.orderBy(arrival, "event_id")))
+        tiled = df.withColumn("_tile", F.ntile(parts).over(Window.orderBy(arrival, *df.columns[:2])))
         chunks = [tiled.filter(F.col("_tile") == i + 1).drop("_tile") for i in range(parts)]
     else:
         chunks = df.randomSplit([1.0] * parts, seed=7)
@@ -153,3 +153,17 @@ def test_bounded_dedupe_options_keep_results_on_ordered_input(spark, scratch_dir
     run_available(capture.capture_events(export_stream(spark, tsrc, "trace_events", 1), out, ck, None,
                                          dedupe_within="60 days", **kw))
     assert multiset(spark.read.parquet(out)) == multiset(capture.capture_filter(tdf, **kw))
+
+
+def test_bounded_blocking_stream_matches_batch_before_the_tail(spark, scratch_dir):
+    df, paths = split_export(spark, "request_samples", scratch_dir, parts=4, arrival="captured_at")
+    src, out, ck = (os.path.join(scratch_dir, x) for x in ("src", "out", "ck"))
+    feed(spark, "request_samples", paths, src)
+    alerts = blocking.sustained_blocking_stream(export_stream(spark, src, "request_samples", 1), lateness="10 minutes")
+    q = alerts.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out)
+    run_available(q)
+    got = spark.read.parquet(out)
+    horizon = df.agg(F.max("captured_at")).first()[0] - dt.timedelta(days=3)
+    want = blocking.sustained_blocking(df).filter(F.col("alert_time") < horizon)
+    assert multiset(got.filter(F.col("alert_time") < horizon)) == multiset(want)
+    assert got.groupBy("server_id", "first_sample_seq").count().filter("count > 1").count() == 0
