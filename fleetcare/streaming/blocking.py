@@ -127,20 +127,17 @@ def _run_step(samples: int, horizon_us: int):
                 if all(v[0] and not v[1] for v in run):
                     out.append((server_id, start, start + samples - 1, run[-1][2]))
         pending = [s for s, v in cur.items() if not v[3]]
-
-        def decided(s: int) -> bool:
-            # Every run holding s is judged once s and the samples after it are
-            # final; a gap older than the horizon will never be filled.
-            after = all((s + i) in cur and cur[s + i][3] for i in range(1, samples))
-            return cur[s][3] and (after or cur[s][2] < wm - horizon_us)
-
-        cur = {s: v for s, v in cur.items() if not decided(s)}
+        # A final sample may still complete a run whose other samples are not
+        # final yet, so it stays until it lies a horizon behind the watermark.
+        cur = {s: v for s, v in cur.items() if not (v[3] and v[2] < wm - horizon_us)}
         if cur:
             ordered = sorted(cur)
             state.update((ordered, [cur[s][0] for s in ordered], [cur[s][1] for s in ordered],
                           [cur[s][2] for s in ordered], [cur[s][3] for s in ordered]))
             if pending:
-                state.setTimeoutTimestamp(max(cur[s][2] for s in pending) // 1000 + 1)
+                # Wake when the watermark passes the oldest unfinished sample,
+                # so samples become final even if the server sends no more rows.
+                state.setTimeoutTimestamp(min(cur[s][2] for s in pending) // 1000 + 1)
         else:
             state.remove()
         yield pd.DataFrame(out, columns=["server_id", "first_sample_seq", "last_sample_seq", "alert_us"])
@@ -155,9 +152,10 @@ def sustained_blocking_stream(requests: DataFrame, samples: int = 4, lateness: s
     Rows are grouped per server; a sample becomes final once the watermark
     (`lateness` behind the newest capture time) passes its capture time, and a
     run is judged once, when all its samples are final. Each server's state
-    keeps only unfinished samples and final ones a run may still need (at most
-    `horizon_s` seconds behind the watermark). Rows later than `lateness` are
-    not counted. Emits in append mode.
+    keeps only unfinished samples and final ones at most `horizon_s` seconds
+    behind the watermark, so a run whose samples lie further apart in time is
+    not found; consecutive samples are seconds apart. Rows later than
+    `lateness` are not counted. Emits in append mode.
     """
     from fleetcare.streaming.common import event_time, wall_clock
 
