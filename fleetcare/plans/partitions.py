@@ -66,22 +66,20 @@ def partition_number(col: Column, boundaries: list[dt.datetime], side: str = "ri
     return F.when(col.isNull(), F.lit(1)).otherwise(n + 1).cast("int")
 
 
-def partition_table(spark: SparkSession, boundaries: list[dt.datetime]) -> DataFrame:
-    """(partition_number, lower_boundary, range_lower) of every partition: n + 1 rows."""
-    bounds = sorted(boundaries)
-    rows = [(1, None, MIN_KEY)] + [(i + 2, b, key_of(b)) for i, b in enumerate(bounds)]
-    return spark.createDataFrame(rows, "partition_number INT, lower_boundary TIMESTAMP_NTZ, range_lower STRING")
-
-
 def assign_partitions(df: DataFrame, col: str, boundaries: list[dt.datetime], side: str = "right") -> DataFrame:
     """Add `partition_number`, `lower_boundary` and the folder key `range_lower`.
 
-    The number comes from a comparison tree; the boundary and key come from the
-    partition list, which has one row per boundary and is broadcast.
+    The number comes from a comparison tree; the boundary and key are looked up
+    by that number in literal arrays of the boundary list, so the whole
+    assignment is plain expressions with no join.
     """
-    parts = F.broadcast(partition_table(df.sparkSession, boundaries))
-    return df.withColumn("partition_number", partition_number(F.col(col), boundaries, side)).join(
-        parts, "partition_number", "left")
+    bounds = sorted(boundaries)
+    n = partition_number(F.col(col), bounds, side)
+    lowers = F.array(F.lit(None).cast("timestamp_ntz"), *[ntz(b) for b in bounds])
+    keys = F.array(*[F.lit(key_of(b)) for b in [None, *bounds]])
+    return df.withColumn("partition_number", n).withColumn(
+        "lower_boundary", F.element_at(lowers, F.col("partition_number"))).withColumn(
+        KEY, F.element_at(keys, F.col("partition_number")))
 
 
 def _fmt(b: dt.datetime | None, open_end: str) -> str:
