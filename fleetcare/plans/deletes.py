@@ -27,25 +27,27 @@ def cutoff_key(matches: DataFrame, key: str, limit: int, buckets: int = 4096) ->
     """The key value at which the `limit`-th matching row (in key order) falls,
     and how many rows with that key fall within the limit.
 
-    Found from per-range counts rather than a global row number: matching keys
-    are counted per range of the key (a few thousand small rows), the range
-    holding the limit is picked on the driver, and then its keys are counted
-    one by one. Only count summaries reach the driver.
+    Found by narrowing a key range rather than by a global row number: the
+    matching keys of the current range are counted per sub-range (at most
+    `buckets` small rows reach the driver), the sub-range holding the limit
+    becomes the next range, and so on until it is a single key. Each round
+    divides the range by `buckets`, so a 64-bit key needs at most six rounds.
     """
     lo, hi = matches.agg(F.min(key), F.max(key)).first()
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    per_range = matches.groupBy(F.floor((F.col(key) - F.lit(lo)) / width).alias("b")).count().orderBy("b").collect()
     seen = 0
-    for r in per_range:
-        if seen + r["count"] >= limit:
-            start = lo + r["b"] * width
-            keys = matches.filter((F.col(key) >= start) & (F.col(key) < start + width)).groupBy(key).count().orderBy(key)
-            for k in keys.collect():
-                if seen + k["count"] >= limit:
-                    return k[key], limit - seen
-                seen += k["count"]
-        seen += r["count"]
-    raise ValueError("limit exceeds the number of matching rows")
+    while True:
+        width = max(1, math.ceil((hi - lo + 1) / buckets))
+        in_range = matches.filter((F.col(key) >= F.lit(lo)) & (F.col(key) <= F.lit(hi)))
+        per_range = in_range.groupBy(F.floor((F.col(key) - F.lit(lo)) / width).alias("b")).count().orderBy("b").collect()
+        for r in per_range:
+            if seen + r["count"] >= limit:
+                if width == 1:
+                    return lo + r["b"], limit - seen
+                lo, hi = lo + r["b"] * width, min(hi, lo + (r["b"] + 1) * width - 1)
+                break
+            seen += r["count"]
+        else:
+            raise ValueError("limit exceeds the number of matching rows")
 
 
 def batch_delete(spark: SparkSession, path: str, predicate: str | Column, order_by: str, batch_size: int = 10_000,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.functions.numeric import int_div, ratio_half_up
 from fleetcare.operators import quality, requests, trace
+from fleetcare.plans import deletes
 from fleetcare.sources import fleet
 from fleetcare.sources.tables import read_table, schema_of
 
@@ -153,3 +154,16 @@ def test_a_second_server_with_the_same_ids_changes_nothing(spark):
     a = sorted(str(tuple(r)) for r in sig(cat).collect())
     b = sorted(str(tuple(r)) for r in sig(cat.unionByName(shifted(cat))).filter("server_id < 1000000000").collect())
     assert a == b
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(-50, 10**9), min_size=1, max_size=60), st.data())
+def test_cutoff_key_matches_sorted_order(spark_session_for_props, keys, data):
+    # Keys include repeats and a wide, sparse range, so the search narrows over several rounds.
+    limit = data.draw(st.integers(1, len(keys)))
+    buckets = data.draw(st.sampled_from([2, 3, 16]))
+    df = spark_session_for_props.createDataFrame([(k,) for k in keys], "k BIGINT")
+    cut, at_cut = deletes.cutoff_key(df, "k", limit, buckets)
+    ordered = sorted(keys)
+    assert cut == ordered[limit - 1]
+    assert at_cut == limit - ordered.index(cut)
