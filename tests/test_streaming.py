@@ -5,6 +5,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -167,3 +169,41 @@ def test_bounded_blocking_stream_matches_batch_before_the_tail(spark, scratch_di
     want = blocking.sustained_blocking(df).filter(F.col("alert_time") < horizon)
     assert multiset(got.filter(F.col("alert_time") < horizon)) == multiset(want)
     assert got.groupBy("server_id", "first_sample_seq").count().filter("count > 1").count() == 0
+
+
+def brute_force_throttle(events, cooldown_us):
+    """Firings by walking each (server, rule) in (time, id) order."""
+    out, last = [], {}
+    for server, rule, t, eid in sorted(events, key=lambda e: (e[0], e[1], e[2], e[3])):
+        key = (server, rule)
+        if key not in last or t - last[key] >= cooldown_us:
+            last[key] = t
+            out.append((server, eid))
+    return sorted(out)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 2), st.sampled_from([823, 824]),
+                          st.sampled_from([0, 1, 20, 59, 60, 61, 119, 120, 121, 600]), st.integers(0, 3)),
+                min_size=1, max_size=40))
+def test_throttle_both_paths_match_brute_force(spark_session_for_props, steps):
+    # Made-up error events: each step advances the clock of its (server, error) by a few
+    # seconds, often exactly the cooldown or a bucket edge, and some share one instant.
+    base, clock, rows = D(2024, 3, 1, 0, 59), {}, []
+    for i, (server, msg, gap_s, frac) in enumerate(steps):
+        t = clock.get((server, msg), 0) + gap_s * 1_000_000 + frac * (1 if frac < 2 else 0)
+        clock[(server, msg)] = t
+        rows.append((i, server, base + dt.timedelta(microseconds=t), msg, 20, 1, None, "m", base))
+    df = spark_session_for_props.createDataFrame(rows, schema_of("error_events"))
+    want = brute_force_throttle(
+        [(r[1], r[3], int((r[2] - base) / dt.timedelta(microseconds=1)), r[0]) for r in rows], 60_000_000)
+    for kw in (dict(), dict(max_burst=1, bucket_s=60), dict(max_burst=3, bucket_s=120)):
+        got = sorted((r.server_id, r.event_id) for r in alerts.throttle(alerts.routed(df), **kw).collect())
+        assert got == want, kw
+
+
+def test_throttle_doubling_path_equals_fold_on_the_export(spark):
+    df = read_table(spark, data_root("0.01"), "error_events")
+    fold = alerts.throttled_alerts(df)
+    chain = alerts.throttle(alerts.routed(df), max_burst=1, bucket_s=60)
+    assert multiset(chain) == multiset(fold)
