@@ -90,11 +90,10 @@ RUN_STATE_SCHEMA = ("seqs ARRAY<BIGINT>, blocked ARRAY<BOOLEAN>, secondary ARRAY
 def _run_step(samples: int, horizon_us: int):
     """State step per server: fold sample flags, finalize samples the
     watermark has passed, and alert once for each run whose samples are all
-    final and blocked. A final sample leaves the state once the samples after
-    it are final too, or once it is older than the horizon behind the
-    watermark, so state stays small however long the stream runs. Sample
-    numbers are not assumed to follow capture time: overlapping sampling runs
-    interleave."""
+    final and blocked. A final sample leaves the state once it is older than
+    the horizon behind the watermark, so state stays small however long the
+    stream runs. Sample numbers are not assumed to follow capture time:
+    overlapping sampling runs interleave."""
     import pandas as pd
 
     def step(key, frames, state):
