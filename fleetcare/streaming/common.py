@@ -70,10 +70,17 @@ class KeyedSnapshotSink:
         cf.write_json(spark, marker, {"folder": folder})
 
     def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
-        markers = [n for n in cf.list_names(spark, f"{self.path}/_commits") if n.endswith(".json")]
-        folders = [cf.read_json(spark, f"{self.path}/_commits/{n}")["folder"] for n in markers]
-        if not folders:
+        """The current row of every key: the markers are read in one JSON scan
+        and the batch folders in one recursive Parquet scan, keeping only rows
+        of committed folders, so the cost does not grow with driver-side work
+        per batch on a stream that has run for a long time."""
+        commits = f"{self.path}/_commits"
+        if not any(n.endswith(".json") for n in cf.list_names(spark, commits)):
             return None
-        rows = spark.read.parquet(*folders)
+        committed = spark.read.schema("folder STRING").json(commits).select(
+            F.regexp_extract("folder", r"([^/]+)/?$", 1).alias("_folder"))
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path}/batches").withColumn(
+            "_folder", F.regexp_extract(F.col("_metadata.file_path"), r"/batches/([^/]+)/", 1))
+        live = rows.join(committed, "_folder", "left_semi")
         w = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-        return rows.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").select(*columns)
+        return live.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").select(*columns)

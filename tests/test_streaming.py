@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.sources.tables import read_table, schema_of
 from fleetcare.streaming import alerts, blocking, capture, counts, history
-from fleetcare.streaming.common import export_stream, run_available
+from fleetcare.streaming.common import KeyedSnapshotSink, export_stream, run_available
 
 from .conftest import data_root
 
@@ -207,3 +207,14 @@ def test_throttle_doubling_path_equals_fold_on_the_export(spark):
     fold = alerts.throttled_alerts(df)
     chain = alerts.throttle(alerts.routed(df), max_burst=1, bucket_s=60)
     assert multiset(chain) == multiset(fold)
+
+
+def test_snapshot_sink_reads_latest_committed_rows_only(spark, scratch_dir):
+    sink = KeyedSnapshotSink(os.path.join(scratch_dir, "snap"), ["k"])
+    sink(spark.createDataFrame([(1, 10), (2, 20)], "k INT, v INT"), 0)
+    sink(spark.createDataFrame([(1, 11)], "k INT, v INT"), 1)
+    sink(spark.createDataFrame([(1, 99)], "k INT, v INT"), 1)
+    # A batch that wrote its rows but failed before its marker was committed.
+    spark.createDataFrame([(2, 77, 2)], "k INT, v INT, _batch BIGINT").write.parquet(
+        os.path.join(scratch_dir, "snap", "batches", "b000000000002-lost"))
+    assert multiset(sink.read(spark, ["k", "v"])) == [(1, 11), (2, 20)]
