@@ -11,29 +11,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Narrow schema: only enough structure for the parser to validate the element.
-_SCREEN_SCHEMA = "_name STRING, _corrupt_record STRING"
+_DECLARATION = r"^\s*<\?xml[^>]*\?>"
 
 
 def is_well_formed(payload: Column, root: str) -> Column:
-    """TRUE when `payload` parses as a single `<root>` element.
+    """TRUE when `payload` is one well-formed `<root>` element, after an optional
+    XML declaration.
 
-    The parser reports truncated or broken markup in `_corrupt_record`; junk
-    after the root element is not reported, so the closing tag is checked too.
+    The parser reads the first element it meets and ignores what follows, so the
+    payload is put inside an outer element, where a second root would show.
     """
-    parsed = F.from_xml(payload, _SCREEN_SCHEMA, {"mode": "PERMISSIVE"})
-    return (
-        payload.isNotNull()
-        & parsed.isNotNull()
-        & parsed["_corrupt_record"].isNull()
-        & payload.rlike(rf"^\s*<{root}[\s>]")
-        & payload.rlike(rf"</{root}>\s*$")
+    body = F.regexp_replace(payload, _DECLARATION, "")
+    outer = F.concat(F.lit("<outer>"), body, F.lit("</outer>"))
+    parsed = F.from_xml(outer, f"`{root}` ARRAY<STRING>, _corrupt_record STRING", {"mode": "PERMISSIVE"})
+    return F.coalesce(
+        parsed["_corrupt_record"].isNull()
+        & (F.size(parsed[root]) == 1)
+        & body.rlike(rf"^\s*<{root}[\s>/]")
+        & (body.rlike(rf"</{root}>\s*$") | body.rlike(rf"^\s*<{root}[^>]*/>\s*$")),
+        F.lit(False),
     )
 
 
+def _decode_reference(part: Column) -> Column:
+    """The text after `&#`, with the numeric reference at its start decoded."""
+    number = F.regexp_extract(part, r"^(x[0-9A-Fa-f]{1,6}|[0-9]{1,7});", 1)
+    digits = F.when(number.startswith("x"), F.substring(number, 2, 6)).otherwise(F.conv(number, 10, 16))
+    char = F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+    return F.when(number == "", F.concat(F.lit("&#"), part)).otherwise(
+        F.concat(char, F.regexp_replace(part, r"^[^;]*;", "")))
+
+
 def unescape(text: Column) -> Column:
-    """Decode the five predefined XML entities; `&amp;` goes last so that an
-    escaped entity such as `&amp;lt;` decodes once, to `&lt;`."""
+    """Decode numeric references and the five predefined XML entities; `&amp;`
+    goes last so that an escaped entity such as `&amp;lt;` decodes once, to `&lt;`."""
+    parts = F.split(text, "&#")
+    numbers = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))), _decode_reference), ""))
+    text = F.when(text.contains("&#"), numbers).otherwise(text)
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
         text = F.replace(text, F.lit(entity), F.lit(char))
     return F.replace(text, F.lit("&amp;"), F.lit("&"))
@@ -46,7 +60,7 @@ def _extract(payload: Column, pattern: str) -> Column:
 
 def root_attribute(payload: Column, root: str, name: str) -> Column:
     """Value of attribute `name` on the root element, NULL when absent."""
-    return _extract(payload, rf'^\s*<{root}\b[^>]*\s{name}="([^"]*)"')
+    return _extract(payload, rf'^\s*(?:<\?xml[^>]*\?>\s*)?<{root}\b[^>]*\s{name}="([^"]*)"')
 
 
 def named_value(payload: Column, element: str, name: str) -> Column:

@@ -181,7 +181,7 @@ def backup_coverage(databases: DataFrame, backups: DataFrame, files: DataFrame,
     """
     since = _ts(as_of - dt.timedelta(days=days))
     recent = backups.filter(F.col("backup_start_date") >= since)
-    latest = latest_by_type(recent, ["server_id", "database_name"]).withColumn("name_key", F.lower("database_name"))
+    latest = latest_by_type(recent.withColumn("name_key", F.lower("database_name")), ["server_id", "name_key"])
     t = F.col("type")
     cadence = recent.groupBy("server_id", F.lower("database_name").alias("name_key")).agg(*[
         F.try_divide(

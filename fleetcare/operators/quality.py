@@ -86,7 +86,7 @@ def key_headroom(tables: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("percent_used", ratio_half_up(F.col("current_value") * 100, F.col("type_limit"), 2, 5)).orderBy(
+    return out.withColumn("percent_used", ratio_half_up(F.col("current_value").cast("decimal(38,0)") * 100, F.col("type_limit"), 2, 5)).orderBy(
         F.desc("percent_used"), "table_name", "column_name"
     )
 

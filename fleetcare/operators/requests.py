@@ -35,45 +35,41 @@ def _split_ms(c: str, prefix: str) -> list:
 
 def request_progress(requests: DataFrame, only_reporting: bool = False) -> DataFrame:
     """Percent complete with remaining and elapsed time split into days, hours,
-    minutes and seconds, newest first. `only_reporting` keeps requests that
+    minutes and seconds. `only_reporting` keeps requests that
     report progress (percent_complete > 0)."""
     df = requests.filter(F.col("percent_complete") > 0) if only_reporting else requests
     return df.select(
         "server_id", "sample_seq", "session_id", "request_id", "command", "captured_at", "percent_complete",
         *_split_ms("estimated_completion_time", "remaining"), *_split_ms("total_elapsed_time", "elapsed"),
-    ).orderBy(F.desc("captured_at"))
+    )
 
 
-def head_blockers(requests: DataFrame, max_depth: int = 64) -> DataFrame:
+def head_blockers(requests: DataFrame) -> DataFrame:
     """Per sample, the sessions at the head of blocking chains and how many
-    sessions they block directly or indirectly.
-
-    The blocked-by edges of one sample are followed breadth first: each round
-    is one join of the newly reached sessions with the edges, keyed by sample
-    and session, and stops when no new session is reached. Chains are short, so
-    there are few rounds. Each round's result is checkpointed to the shared
-    folder, so rounds do not recompute earlier ones and a lost executor only
-    repeats the current round. Sessions that are only in cycles have no head.
+    sessions they block directly or indirectly, at any depth.
+
+    Every session points at its blockers. Each round replaces a pointer by the
+    pointers of the session it leads to, so its reach doubles, until it ends at a
+    session that nothing blocks. The rounds needed follow from the largest number
+    of blocked sessions in one sample. Each round is checkpointed to the shared
+    folder. Sessions that are only in cycles have no head.
     """
     shared_dir(requests.sparkSession)
     edges = requests.filter(F.col("blocking_session_id") != 0).select(
         *SAMPLE, "session_id", F.col("blocking_session_id").alias("blocker")
     ).distinct().checkpoint()
-    blocked = edges.select(*SAMPLE, F.col("session_id").alias("head")).distinct()
-    heads = edges.select(*SAMPLE, F.col("blocker").alias("head")).distinct().join(blocked, [*SAMPLE, "head"], "left_anti")
-    reached = heads.join(edges.withColumnRenamed("blocker", "head"), [*SAMPLE, "head"]).select(
-        *SAMPLE, "head", "session_id"
-    ).distinct().checkpoint()
-    frontier = reached
-    for _ in range(max_depth):
-        step = frontier.withColumnRenamed("session_id", "blocker").join(edges, [*SAMPLE, "blocker"]).select(
-            *SAMPLE, "head", "session_id"
-        ).distinct()
-        frontier = step.join(reached, [*SAMPLE, "head", "session_id"], "left_anti").checkpoint()
-        if frontier.isEmpty():
+    blocked = edges.select(*SAMPLE, F.col("session_id").alias("blocker"), F.lit(False).alias("is_head")).distinct()
+    pointers = edges.join(blocked, [*SAMPLE, "blocker"], "left").select(
+        *SAMPLE, "session_id", "blocker", F.coalesce("is_head", F.lit(True)).alias("is_head"))
+    longest = edges.groupBy(*SAMPLE).agg(F.count_distinct("session_id").alias("n")).agg(F.max("n")).first()[0] or 0
+    for _ in range(longest.bit_length()):
+        onward = pointers.select(*SAMPLE, F.col("session_id").alias("via"), "blocker", "is_head")
+        further = pointers.filter(~F.col("is_head")).select(*SAMPLE, "session_id", F.col("blocker").alias("via")).join(
+            onward, [*SAMPLE, "via"]).select(*SAMPLE, "session_id", "blocker", "is_head")
+        pointers = pointers.filter("is_head").unionByName(further).distinct().checkpoint()
+        if pointers.filter(~F.col("is_head")).isEmpty():
             break
-        reached = reached.unionByName(frontier).checkpoint()
-    return reached.groupBy(*SAMPLE, F.col("head").alias("head_session_id")).agg(
+    return pointers.filter("is_head").distinct().groupBy(*SAMPLE, F.col("blocker").alias("head_session_id")).agg(
         F.count(F.lit(1)).alias("blocked_sessions")
     )
 

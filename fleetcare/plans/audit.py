@@ -109,7 +109,7 @@ def integrity_audit(spark: SparkSession, targets: list[AuditTarget], audit_path:
         try:
             rows, files, findings = audit_table(t, physical_only, data_purity)
         except Exception as exc:
-            audits.append((as_of, t.name, "failed", None, None, None, None, None, repr(exc)[:500]))
+            audits.append((as_of, t.name, "failed", None, None, None, None, None, repr(exc)))
             continue
         serious = [f for f in findings if f[1] > 10]
         errors += [(as_of, t.name, n, lvl, v) for n, lvl, v in serious]

@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 
 from dateutil.relativedelta import relativedelta
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcare.functions.times import ntz
@@ -36,9 +36,9 @@ def cutoff_key(matches: DataFrame, key: str, limit: int, buckets: int = 4096) ->
     lo, hi = matches.agg(F.min(key), F.max(key)).first()
     seen = 0
     while True:
-        width = max(1, math.ceil((hi - lo + 1) / buckets))
+        width = -(-(hi - lo + 1) // buckets)
         in_range = matches.filter((F.col(key) >= F.lit(lo)) & (F.col(key) <= F.lit(hi)))
-        per_range = in_range.groupBy(F.floor((F.col(key) - F.lit(lo)) / width).alias("b")).count().orderBy("b").collect()
+        per_range = in_range.groupBy(F.expr(f"(CAST(`{key}` AS DECIMAL(38,0)) - ({lo})) DIV {width}").alias("b")).count().orderBy("b").collect()
         for r in per_range:
             if seen + r["count"] >= limit:
                 if width == 1:
@@ -69,22 +69,18 @@ def batch_delete(spark: SparkSession, path: str, predicate: str | Column, order_
         if total == 0:
             return spark.createDataFrame([(0, 0, 0)], SUMMARY_SCHEMA)
         take = min(total, max_rows)
+        doomed = _pred(predicate)
         if take < total:
             cut, at_cut = cutoff_key(matches, order_by, take)
-        else:
-            cut, at_cut = None, 0
+            place = F.struct("_file", "_row")
+            # Where the last row to delete lies; found once, as a later pass sees fewer files.
+            last = (read_files(spark, path, m, m.files).filter(_pred(predicate) & (F.col(order_by) == F.lit(cut)))
+                    .select(place.alias("place")).orderBy("place").limit(at_cut).agg(F.max("place")).first()[0])
+            upto = (F.col("_file") < last["_file"]) | ((F.col("_file") == last["_file"]) & (F.col("_row") <= last["_row"]))
+            doomed = doomed & ((F.col(order_by) < F.lit(cut)) | ((F.col(order_by) == F.lit(cut)) & upto))
 
         def mark(df: DataFrame) -> DataFrame:
-            hit = _pred(predicate)
-            if cut is None:
-                return df.withColumn(DOOMED, hit)
-            # Only the copies of the cut-off key need ranking; they are few, so
-            # the window runs on them alone and the rest of the table is not shuffled.
-            at_key = hit & (F.col(order_by) == F.lit(cut))
-            w = Window.partitionBy(order_by).orderBy("_file", "_row")
-            ranked = df.filter(at_key).withColumn(DOOMED, F.row_number().over(w) <= at_cut)
-            rest = df.filter(~at_key).withColumn(DOOMED, hit & (F.col(order_by) < F.lit(cut)))
-            return rest.unionByName(ranked)
+            return df.withColumn(DOOMED, doomed)
 
         result = delete_rows(spark, path, mark, "batch_delete", m)
         batches = math.ceil(result.rows_deleted / batch_size)

@@ -47,8 +47,8 @@ def compact_table(spark: SparkSession, path: str, target_files: int, chunk_mb: i
 
     Refused when the target exceeds the current file count, is below what the
     live data needs at `max_file_mb` per file, or an earlier rewrite is
-    unfinished. Each step merges the smallest files, at most `chunk_mb` of
-    them, into one file, never going below the target; steps stop at the
+    unfinished. Each step merges the smallest files of one partition, at most
+    `chunk_mb` of them, into one file, never going below the target; steps stop at the
     target or when a step can make no progress. Returns the file count after
     each step, which is also logged.
     """
@@ -67,7 +67,10 @@ def compact_table(spark: SparkSession, path: str, target_files: int, chunk_mb: i
     try:
         while len(m.files) > target_files:
             sizes = cf.file_sizes(spark, f"{path}/data")
-            ordered = sorted(m.files, key=lambda f: (sizes.get(f, 0), f))
+            partitions: dict[tuple, list[str]] = {}
+            for f in sorted(m.files, key=lambda f: (sizes.get(f, 0), f)):
+                partitions.setdefault(tuple(p for p in f.split("/")[:-1] if "=" in p), []).append(f)
+            ordered = min((p for p in partitions.values() if len(p) > 1), key=lambda p: sizes.get(p[1], 0), default=[])
             budget, step = chunk_mb * 1024 * 1024, []
             for f in ordered:
                 if len(step) >= len(m.files) - target_files + 1 or (step and budget - sizes.get(f, 0) < 0):
@@ -81,6 +84,8 @@ def compact_table(spark: SparkSession, path: str, target_files: int, chunk_mb: i
             added = store.write_files(rows.coalesce(1), path, m.partition_by)
             if store.checksum(read_files(spark, path, m, added).drop("_file", "_row")) != before:
                 raise RuntimeError("compacted rows differ from the originals")
+            if len(added) >= len(step):
+                break
             m = store.replace_files(spark, path, m, step, added)
             counts.append(len(m.files))
             store.log(spark, path, "compact", "step", f"merged={len(step)} files_now={len(m.files)}", m.version)
