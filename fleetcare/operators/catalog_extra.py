@@ -1,18 +1,18 @@
-"""Catalog audits over host views that the fleet exports do not carry yet.
+"""Catalog audits over host views: statistics, foreign keys, missing indexes, index usage.
 
-Each function documents the input it expects as a DDL schema constant, so an
-export of that view can be read with `spark.read.schema(...)` and passed in.
+Each function documents the input it expects as a DDL schema constant.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcare.functions.numeric import int_div
 from fleetcare.operators.indexes import INDEX, OBJECT, index_rows
+from fleetcare.sources.tables import read_items, read_table
 
 # Column statistics per table: one row per statistic.
 STATISTICS_SCHEMA = ("server_id BIGINT, database_id INT, object_id BIGINT, stats_id INT, name STRING, "
@@ -102,3 +102,19 @@ def index_usage(catalog: DataFrame, usage: DataFrame, types: Iterable[int] = (1,
         *INDEX, "object_name", "index_name", "index_type", F.col("row_count").alias("rows"),
         int_div(F.col("used_pages") * 8, 1024).alias("size_mb"))
     return idx.filter(F.col("size_mb") > min_mb).join(usage, INDEX).orderBy(F.desc("size_mb"))
+
+
+def stale_statistics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tables of the fleet with stale statistics."""
+    return stale_statistics(read_items(spark, root, "table_reports", "statistics", OBJECT), read_table(spark, root, "index_catalog"))
+
+
+def unindexed_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign keys of the fleet that no index supports."""
+    columns = read_items(spark, root, "table_reports", "foreign_key_columns", OBJECT).withColumnRenamed("object_id", "parent_object_id")
+    return unindexed_foreign_keys(columns, read_table(spark, root, "index_catalog"))
+
+
+def rank_missing_indexes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Indexes that the optimizers of the fleet missed most."""
+    return rank_missing_indexes(read_items(spark, root, "table_reports", "missing_indexes", OBJECT))

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcare.functions.numeric import int_div
 from fleetcare.functions.times import ntz
+from fleetcare.sources.tables import read_items, read_table
 
 # Scheduler-monitor ring buffer records and the host tick count at capture.
 RING_BUFFER_SCHEMA = "server_id BIGINT, captured_at TIMESTAMP_NTZ, ring_buffer_type STRING, timestamp BIGINT, record STRING"
@@ -132,3 +133,9 @@ def changed_since(projects: DataFrame, folders: DataFrame, since: dt.datetime) -
     return projects.join(folders.select("folder_id", F.col("name").alias("folder_name")), "folder_id").select(
         "folder_name", "name", "created_time", "last_deployed_time", change.alias("change")
     ).filter(F.col("change").isNotNull())
+
+
+def buffer_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Buffer pool use of every database of the fleet."""
+    pages = read_items(spark, root, "server_exports", "buffer_pages", ["server_id"])
+    return buffer_usage(pages, read_table(spark, root, "fleet_databases"))

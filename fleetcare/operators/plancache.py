@@ -35,8 +35,8 @@ def cached_plans(plans: DataFrame, database_id: int | None = None) -> DataFrame:
     most used first; optionally only those of one database."""
     df = plans if database_id is None else plans.filter(F.col("database_id") == database_id)
     return df.select(
-        "server_id", "database_id", "plan_handle", "usecounts", int_div(F.col("size_in_bytes"), 1024).alias("size_kb"),
-        "cacheobjtype", "objtype", "query_text",
+        "server_id", "plan_handle", "database_id", "cacheobjtype", "usecounts",
+        int_div(F.col("size_in_bytes"), 1024).alias("size_kb"), "query_text",
     ).orderBy(F.desc("usecounts"))
 
 
@@ -94,6 +94,10 @@ def adhoc_bloat(plans: DataFrame, max_mb: int = 200, max_pct: int = 25) -> DataF
     )
 
 
+def cached_plans_job(spark: SparkSession, root: str) -> DataFrame:
+    return cached_plans(read_table(spark, root, "plan_cache"))
+
+
 def plan_costs_job(spark: SparkSession, root: str) -> DataFrame:
     return plan_costs(read_table(spark, root, "plan_cache"))
 

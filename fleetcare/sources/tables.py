@@ -102,3 +102,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     is given the declared schema rather than inferring one from the files.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def read_items(spark: SparkSession, root: str, name: str, items: str, keys: list[str]) -> DataFrame:
+    """The elements of list column `items` of one exported table, a row each, with the `keys` of their row."""
+    return spark.read.parquet(table_path(root, name)).selectExpr(*keys, f"inline({items})")
