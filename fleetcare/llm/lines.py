@@ -5,42 +5,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetcare.llm.text import DOCUMENTS, read
-from fleetcare.session import shared_dir
+from fleetcare.session import new_work_dir
 
 BUCKETS = 65_536  # of words, for counting how common they are
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line: doc_id, line_no (from 0) and line."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """One row per line: doc_id, line_no (from 0), line, and text_key, a fingerprint of the line."""
+    return (docs.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .withColumn("text_key", F.xxhash64("line")))
 
 
-def _words(line: Column) -> Column:
-    """The words of a line; other blanks count as spaces, and double ones leave an empty word."""
-    return F.split(F.translate(line, "\t\r\x0b\x0c", "    "), " ")
+def _spaced(text: str) -> Column:
+    """A text with every blank but the line feed turned into a space."""
+    column = F.col(text)
+    for blank in "\t\r\x0b\x0c":
+        column = F.replace(column, F.lit(blank), F.lit(" "))
+    return column
 
 
 def _commonness(docs: DataFrame) -> bytes:
     """For each bucket of words, on a scale of powers of the fourth root of 2, how many words of the corpus fall into it."""
-    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int")
-    counts = docs.select(F.explode(_words(F.translate("text", "\n", " "))).alias("word")).groupBy(bucket.alias("b")).count()
+    bucket = F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+    counts = _lines(docs).select(F.explode(F.split("line", " ")).alias("word")).groupBy(bucket.alias("b")).count()
     scale = bytearray(BUCKETS)
     for r in counts.withColumn("c", F.least(F.lit(127), F.floor(4 * F.log2("count")))).select("b", "c").collect():
         scale[r.b] = r.c
     return bytes(scale)
 
 
-def _tokens(line: Column, commonness: bytes) -> Column:
+def _tokens(line: str, commonness: bytes) -> Column:
     """The distinct words of a line as 64-bit numbers, rarest first: commonness above, fingerprint below."""
     scale = F.lit(commonness)
 
-    def code(word: Column) -> Column:
-        h = F.xxhash64(word)
-        rank = F.ascii(F.substring(scale, F.pmod(h, F.lit(BUCKETS)).cast("int") + 1, 1).cast("string")).cast("bigint")
+    def code(h: Column) -> Column:
+        place = h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int") + 1
+        rank = F.ascii(F.substring(scale, place, F.lit(1)).cast("string")).cast("bigint")
         return F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    words = F.filter(_words(line), lambda w: w != "")
-    return F.sort_array(F.array_distinct(F.transform(words, code)))
+    hashes = F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
+    return F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), code))
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The later set of each pair (a, b) whose whole lines are similar enough, by 64-bit word fingerprints: (set_key)."""
+    spark = docs.sparkSession
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sets.join(ends, "set_key", "left_semi").select("set_key", "at.*").write.parquet(f"{folder}/ends")
+    ends = spark.read.parquet(f"{folder}/ends")  # its size is now known, so a small table spares the texts a shuffle
+    words = F.array_remove(F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
+    (_lines(docs).join(ends, ["doc_id", "line_no", "text_key"]).dropDuplicates(["set_key"])
+     .select("set_key", F.struct("doc_id", "line_no", "text_key").alias("at"), words.alias("words")).write.parquet(f"{folder}/words"))
+    texts = spark.read.parquet(f"{folder}/words")
+    both = (pairs.join(texts.select(F.col("set_key").alias("a"), F.col("at").alias("at_a"), F.col("words").alias("words_a")), "a")
+            .join(texts.select(F.col("set_key").alias("b"), F.col("at").alias("at_b"), F.col("words").alias("words_b")), "b"))
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    return (both.where(100 * shared >= percent * (F.size("words_a") + F.size("words_b") - shared))
+            .select(F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("set_key")).distinct())
 
 
 def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> DataFrame:
@@ -54,47 +77,53 @@ def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> Dat
     count as one.
 
     Lines with equal sets become one. The rest is a prefix-filter join: with words
-    ordered from rare to common, two similar sets must share one of their first
-    few words. Lengths, the places of the shared word and a parity bitmap, whose
-    differing bits cannot outnumber the differing words, rule out most pairs
+    ordered from rare to common, two similar sets must share two of their first
+    few words. Lengths and the places of the shared words rule out most pairs
     before any text is compared.
+
+    Each set is first compared with the earliest one that has the same rarest word.
+    That settles most lines of a large group of near copies, which then need not meet
+    all others.
     """
-    shared_dir(docs.sparkSession)
-    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    commonness = _commonness(docs)
-    t = percent / 100
-    rows = (_lines(docs).withColumn("tokens", _tokens(F.col("line"), commonness)).withColumn("n", F.size("tokens"))
-            .where(F.col("n") >= min_words)
-            .select(F.struct("doc_id", "line_no", F.xxhash64("line").alias("text_key")).alias("at"), F.xxhash64("tokens").alias("set_key"), "n", "tokens"))
-    places = rows.select("at", "set_key").checkpoint()
-
-    def parity(low: int) -> Column:
-        """Bit b of the result: how many tokens have b in the six bits from `low`, modulo 2."""
-        return F.aggregate("tokens", F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(x, low).bitwiseAND(F.lit(63)).cast("int"))))
-
-    prefix = F.expr(f"slice(tokens, 1, CAST(n - ceil({t} * n) + 1 AS INT))")
-    posted = (rows.select("at", "set_key", "n", parity(0).alias("p0"), parity(6).alias("p1"), F.posexplode(prefix).alias("place", "token"))
-              .groupBy("token", "set_key").agg(F.min("at").alias("at"), *(F.first(c).alias(c) for c in ("n", "place", "p0", "p1"))))
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "lines")
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", _spaced("text").alias("text"))
+    common = 2 if percent * min_words > 100 else 1  # words that the prefixes of two similar sets share at least
+    prefix = F.expr(f"slice(tokens, 1, n - CAST(({percent} * n + 99) DIV 100 AS INT) + {common})")
+    (_lines(docs).withColumn("tokens", _tokens("line", _commonness(docs))).withColumn("n", F.size("tokens"))
+     .select("doc_id", "line_no", "text_key", F.xxhash64("tokens").alias("set_key"), "n", prefix.alias("prefix")).write.parquet(f"{folder}/lines"))
+    # filtered after the write: a filter on n before it would compute all tokens twice
+    rows = spark.read.parquet(f"{folder}/lines").where(F.col("n") >= min_words).withColumn("at", F.struct("doc_id", "line_no", "text_key"))
+    (rows.groupBy("set_key").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+     .write.parquet(f"{folder}/sets"))
+    sets = spark.read.parquet(f"{folder}/sets")
+
+    rarest = sets.select("set_key", "n", "at", "prefix", F.element_at("prefix", 1).alias("token"))
+    heads = rarest.groupBy("token").agg(F.min(F.struct("at", "set_key", "n", "prefix")).alias("head"))
+    with_head = (rarest.join(heads, "token").where(F.col("set_key") != F.col("head.set_key"))
+                 .where(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
+                 .where(F.size(F.array_intersect("prefix", "head.prefix")) >= common)
+                 .select(F.col("head.set_key").alias("a"), F.col("set_key").alias("b")))
+    _confirm(with_head, sets, docs, percent, f"{folder}/heads").write.parquet(f"{folder}/settled")
+    settled = spark.read.parquet(f"{folder}/settled")
+
+    posted = (sets.where(100 * F.col("n") >= percent * (F.col("n") + 1))  # a smaller set has no similar one but itself
+              .join(settled.withColumn("settled", F.lit(True)), "set_key", "left")
+              .select("set_key", F.col("at.doc_id").alias("doc_id"), "n", F.col("settled").isNull().alias("open"),
+                      F.posexplode("prefix").alias("place", "token"))
+              .repartition("token"))
     a, b = posted.alias("a"), posted.alias("b")
-    total = F.col("a.n") + F.col("b.n")
-    differing = F.bit_count(F.col("a.p0").bitwiseXOR(F.col("b.p0"))) + F.bit_count(F.col("a.p1").bitwiseXOR(F.col("b.p1")))
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.at") < F.col("b.at")) & (F.col("a.set_key") != F.col("b.set_key"))
-                   & (F.least("a.n", "b.n") >= t * F.greatest("a.n", "b.n"))
-                   & (F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) * (1 + t) >= t * total - 1e-6)
-                   & (differing / 2 * (1 + t) <= (1 - t) * total + 1e-6))
-    pairs = pairs.select(F.col("a.at").alias("first"), F.col("b.at").alias("second"), F.col("b.set_key").alias("set_key")).distinct()
-
-    texts = _lines(docs).select(F.struct("doc_id", "line_no", F.xxhash64("line").alias("text_key")).alias("at"), "line")
-    both = (pairs.join(texts.select(F.col("at").alias("first"), F.col("line").alias("line_a")), "first")
-            .join(texts.select(F.col("at").alias("second"), F.col("line").alias("line_b")), "second"))
-    words_a, words_b = (F.array_distinct(F.filter(_words(F.col(c)), lambda w: w != "")) for c in ("line_a", "line_b"))
-    shared = F.size(F.array_intersect(words_a, words_b))
-    similar = both.where(100 * shared >= percent * (F.size(words_a) + F.size(words_b) - shared)).select("set_key").distinct()
-
-    firsts = places.groupBy("set_key").agg(F.min("at").alias("first"))
-    return (places.join(firsts, "set_key").join(similar.withColumn("similar", F.lit(True)), "set_key", "left")
-            .where(F.col("similar") | (F.col("first") < F.col("at"))).select("at.doc_id", "at.line_no").distinct())
+    left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & F.col("b.open") & (F.col("a.doc_id") <= F.col("b.doc_id"))
+                    & (F.col("a.set_key") != F.col("b.set_key"))
+                    & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+                    & ((100 + percent) * (left + common - 1) >= percent * (F.col("a.n") + F.col("b.n"))))
+             .groupBy(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).count().where(F.col("count") >= common).select("a", "b"))
+    similar = _confirm(pairs, sets, docs, percent, f"{folder}/rest").unionAll(settled).distinct()
+
+    gone = (sets.select("set_key", F.col("at").alias("first"), "copies").join(similar.withColumn("similar", F.lit(True)), "set_key", "left")
+            .where(F.col("similar") | (F.col("copies") > 1)))
+    return (rows.select("set_key", "at").join(gone, "set_key").where(F.col("similar") | (F.col("first") < F.col("at")))
+            .select("at.doc_id", "at.line_no").distinct())
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
