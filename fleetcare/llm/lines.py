@@ -8,43 +8,50 @@ from fleetcare.llm.text import DOCUMENTS, read
 from fleetcare.session import new_work_dir
 
 BUCKETS = 65_536  # of words, for counting how common they are
+SIEVE = 1 << 20  # buckets of lines, at most so many of which are broadcast
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line: doc_id, line_no (from 0), line, and text_key, a fingerprint of the line."""
-    return (docs.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """One row per line: doc_id, line_no (from 0), line, and text_key, a fingerprint of the line.
+
+    A text has a line at least, so the outer form adds no rows; it spares the check for empty arrays, which splits twice.
+    """
+    return (docs.select(F.col("doc_id").cast("bigint"), F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
             .withColumn("text_key", F.xxhash64("line")))
 
 
-def _spaced(text: str) -> Column:
-    """A text with every blank but the line feed turned into a space."""
-    column = F.col(text)
+def _words(line: str) -> Column:
+    """The words of a line; double blanks leave an empty word."""
+    column = F.col(line)
     for blank in "\t\r\x0b\x0c":
         column = F.replace(column, F.lit(blank), F.lit(" "))
-    return column
+    return F.split(column, " ")
+
+
+def _fingerprints(line: str) -> Column:
+    """The distinct words of a line as 64-bit fingerprints."""
+    return F.array_remove(F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
 
 
-def _commonness(docs: DataFrame) -> bytes:
+def _commonness(docs: DataFrame) -> list[int]:
     """For each bucket of words, on a scale of powers of the fourth root of 2, how many words of the corpus fall into it."""
     bucket = F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
-    counts = _lines(docs).select(F.explode(F.split("line", " ")).alias("word")).groupBy(bucket.alias("b")).count()
-    scale = bytearray(BUCKETS)
+    counts = _lines(docs).select(F.explode_outer(_words("line")).alias("word")).groupBy(bucket.alias("b")).count()
+    scale = [0] * BUCKETS
     for r in counts.withColumn("c", F.least(F.lit(127), F.floor(4 * F.log2("count")))).select("b", "c").collect():
         scale[r.b] = r.c
-    return bytes(scale)
+    return scale
 
 
-def _tokens(line: str, commonness: bytes) -> Column:
+def _tokens(line: str, commonness: list[int]) -> Column:
     """The distinct words of a line as 64-bit numbers, rarest first: commonness above, fingerprint below."""
-    scale = F.lit(commonness)
+    scale = F.split(F.lit(",".join(str(c << 56) for c in commonness)), ",").cast("array<bigint>")  # folded to one constant
 
     def code(h: Column) -> Column:
-        place = h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int") + 1
-        rank = F.ascii(F.substring(scale, place, F.lit(1)).cast("string")).cast("bigint")
-        return F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+        rank = F.coalesce(F.get(scale, h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")), F.lit(0).cast("bigint"))
+        return rank.bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    hashes = F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
-    return F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), code))
+    return F.sort_array(F.transform(_fingerprints(line), code))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -54,10 +61,11 @@ def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, f
     pairs = spark.read.parquet(f"{folder}/pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     sets.join(ends, "set_key", "left_semi").select("set_key", "at.*").write.parquet(f"{folder}/ends")
-    ends = spark.read.parquet(f"{folder}/ends")  # its size is now known, so a small table spares the texts a shuffle
-    words = F.array_remove(F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
-    (_lines(docs).join(ends, ["doc_id", "line_no", "text_key"]).dropDuplicates(["set_key"])
-     .select("set_key", F.struct("doc_id", "line_no", "text_key").alias("at"), words.alias("words")).write.parquet(f"{folder}/words"))
+    ends = spark.read.parquet(f"{folder}/ends")
+    sieve = F.pmod("text_key", F.lit(SIEVE)).cast("int").alias("bucket")  # keeps most other lines out of the shuffle
+    lines = _lines(docs).withColumn("bucket", sieve).join(F.broadcast(ends.select(sieve).distinct()), "bucket", "left_semi")
+    (lines.join(ends, ["doc_id", "line_no", "text_key"]).dropDuplicates(["set_key"])
+     .select("set_key", F.struct("doc_id", "line_no", "text_key").alias("at"), _fingerprints("line").alias("words")).write.parquet(f"{folder}/words"))
     texts = spark.read.parquet(f"{folder}/words")
     both = (pairs.join(texts.select(F.col("set_key").alias("a"), F.col("at").alias("at_a"), F.col("words").alias("words_a")), "a")
             .join(texts.select(F.col("set_key").alias("b"), F.col("at").alias("at_b"), F.col("words").alias("words_b")), "b"))
@@ -86,7 +94,7 @@ def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> Dat
     all others.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "lines")
-    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", _spaced("text").alias("text"))
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     common = 2 if percent * min_words > 100 else 1  # words that the prefixes of two similar sets share at least
     prefix = F.expr(f"slice(tokens, 1, n - CAST(({percent} * n + 99) DIV 100 AS INT) + {common})")
     (_lines(docs).withColumn("tokens", _tokens("line", _commonness(docs))).withColumn("n", F.size("tokens"))
