@@ -23,11 +23,13 @@ def new_backup_sets(backups: DataFrame, dedupe_within: str | None = None) -> Dat
 
 
 def load_backup_history(backups: DataFrame, target: str, checkpoint: str, trigger: str | None = None,
-                        dedupe_within: str | None = None):
+                        dedupe_within: str | None = None, files_per_day: int = 1):
     """Start the append stream into a Parquet table partitioned by backup date.
     The file sink commits each micro-batch once, so stopping and restarting at
-    any point gives the same final table."""
-    w = new_backup_sets(backups, dedupe_within).writeStream.format("parquet").partitionBy("backup_date").option(
+    any point gives the same final table. Each batch writes at most `files_per_day`
+    files for a day; raise it where one day is too much for one task."""
+    part = F.pmod(F.xxhash64("backup_set_id"), F.lit(files_per_day))
+    w = new_backup_sets(backups, dedupe_within).repartition("backup_date", part).writeStream.format("parquet").partitionBy("backup_date").option(
         "checkpointLocation", checkpoint)
     return (w.trigger(processingTime=trigger) if trigger else w.trigger(availableNow=True)).start(target)
 

@@ -137,6 +137,8 @@ def test_backup_history_stream_is_exactly_once(spark, scratch_dir):
     got = spark.read.parquet(out)
     assert got.count() == df.select("backup_set_id").distinct().count()
     assert got.groupBy("backup_set_id").count().filter("count > 1").count() == 0
+    batches = len(os.listdir(src))  # one export file a batch
+    assert len(got.inputFiles()) <= batches * got.select("backup_date").distinct().count()
 
 
 def test_bounded_dedupe_options_keep_results_on_ordered_input(spark, scratch_dir):
