@@ -48,12 +48,45 @@ def _tokens(line: str, commonness: list[int]) -> Column:
     scale = F.split(F.lit(",".join(str(c << 56) for c in commonness)), ",").cast("array<bigint>")  # folded to one constant
 
     def code(h: Column) -> Column:
-        rank = F.coalesce(F.get(scale, h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")), F.lit(0).cast("bigint"))
-        return rank.bitwiseOR(F.shiftrightunsigned(h, 8))
+        return scale[h.bitwiseAND(F.lit(BUCKETS - 1))].bitwiseOR(F.shiftrightunsigned(h, 8))
 
     return F.sort_array(F.transform(_fingerprints(line), code))
 
 
+def _may_match(a: str, b: str, percent: int) -> Column:
+    """False only for two sets that cannot be similar enough, by their sizes and parities.
+
+    A parity has 64 bits; each word flips one. Two parities differ in at most as many bits as words are in one set only.
+    """
+    n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
+    differing = F.bit_count(F.col(f"{a}parity").bitwiseXOR(F.col(f"{b}parity")))
+    return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+            & ((100 + percent) * differing <= (100 - percent) * (n_a + n_b)))
+
+
+def _leaders(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs (a, b) of a set b and an earlier one with the same rarest word that may match it; at most one for each b.
+
+    In each round the earliest set left of every word leads, and those that may match it are done. A word
+    takes part for as long as a quarter of its sets find their leader in a round, so the rounds end soon.
+    """
+    spark, done, k = sets.sparkSession, None, 0
+    left = sets.select("set_key", "n", "at", "parity", F.element_at("prefix", 1).alias("token"))
+    while True:
+        heads = left.groupBy("token").agg(F.min(F.struct("at", "set_key", "n", "parity")).alias("head"))
+        (left.join(heads, "token").where(F.col("set_key") != F.col("head.set_key"))
+         .select(*left.columns, F.col("head.set_key").alias("a"), _may_match("", "head.", percent).alias("near"))
+         .write.parquet(f"{folder}/{k}"))
+        judged = spark.read.parquet(f"{folder}/{k}")
+        found = judged.where("near").select("a", F.col("set_key").alias("b"))
+        done = found if done is None else done.unionAll(found)
+        busy = judged.groupBy("token").agg(F.count_if("near").alias("hits"), F.count("*").alias("all")).where("4 * hits >= all AND hits < all")
+        left = judged.where("NOT near").join(busy, "token", "left_semi").select(*left.columns)
+        if left.isEmpty():
+            return done
+        k += 1
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
     """The later set of each pair (a, b) whose whole lines are similar enough, by 64-bit word fingerprints: (set_key)."""
     spark = docs.sparkSession
@@ -89,7 +122,7 @@ def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> Dat
     few words. Lengths and the places of the shared words rule out most pairs
     before any text is compared.
 
-    Each set is first compared with the earliest one that has the same rarest word.
+    Each set is first compared with one earlier set that has the same rarest word.
     That settles most lines of a large group of near copies, which then need not meet
     all others.
     """
@@ -97,33 +130,29 @@ def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> Dat
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     common = 2 if percent * min_words > 100 else 1  # words that the prefixes of two similar sets share at least
     prefix = F.expr(f"slice(tokens, 1, n - CAST(({percent} * n + 99) DIV 100 AS INT) + {common})")
+    parity = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, CAST(token & 63 AS INT)))")
     (_lines(docs).withColumn("tokens", _tokens("line", _commonness(docs))).withColumn("n", F.size("tokens"))
-     .select("doc_id", "line_no", "text_key", F.xxhash64("tokens").alias("set_key"), "n", prefix.alias("prefix")).write.parquet(f"{folder}/lines"))
+     .select("doc_id", "line_no", "text_key", F.xxhash64("tokens").alias("set_key"), "n", prefix.alias("prefix"), parity.alias("parity")).write.parquet(f"{folder}/lines"))
     # filtered after the write: a filter on n before it would compute all tokens twice
     rows = spark.read.parquet(f"{folder}/lines").where(F.col("n") >= min_words).withColumn("at", F.struct("doc_id", "line_no", "text_key"))
-    (rows.groupBy("set_key").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    (rows.groupBy("set_key").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+                                 F.first("parity").alias("parity"))
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
 
-    rarest = sets.select("set_key", "n", "at", "prefix", F.element_at("prefix", 1).alias("token"))
-    heads = rarest.groupBy("token").agg(F.min(F.struct("at", "set_key", "n", "prefix")).alias("head"))
-    with_head = (rarest.join(heads, "token").where(F.col("set_key") != F.col("head.set_key"))
-                 .where(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
-                 .where(F.size(F.array_intersect("prefix", "head.prefix")) >= common)
-                 .select(F.col("head.set_key").alias("a"), F.col("set_key").alias("b")))
-    _confirm(with_head, sets, docs, percent, f"{folder}/heads").write.parquet(f"{folder}/settled")
+    _confirm(_leaders(sets, percent, f"{folder}/leaders"), sets, docs, percent, f"{folder}/heads").write.parquet(f"{folder}/settled")
     settled = spark.read.parquet(f"{folder}/settled")
 
     posted = (sets.where(100 * F.col("n") >= percent * (F.col("n") + 1))  # a smaller set has no similar one but itself
               .join(settled.withColumn("settled", F.lit(True)), "set_key", "left")
-              .select("set_key", F.col("at.doc_id").alias("doc_id"), "n", F.col("settled").isNull().alias("open"),
+              .select("set_key", F.col("at.doc_id").alias("doc_id"), "n", "parity", F.col("settled").isNull().alias("open"),
                       F.posexplode("prefix").alias("place", "token"))
               .repartition("token"))
     a, b = posted.alias("a"), posted.alias("b")
     left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & F.col("b.open") & (F.col("a.doc_id") <= F.col("b.doc_id"))
                     & (F.col("a.set_key") != F.col("b.set_key"))
-                    & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+                    & _may_match("a.", "b.", percent)
                     & ((100 + percent) * (left + common - 1) >= percent * (F.col("a.n") + F.col("b.n"))))
              .groupBy(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).count().where(F.col("count") >= common).select("a", "b"))
     similar = _confirm(pairs, sets, docs, percent, f"{folder}/rest").unionAll(settled).distinct()
