@@ -65,23 +65,25 @@ def _may_match(a: str, b: str, percent: int) -> Column:
 
 
 def _leaders(sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Pairs (a, b) of a set b and an earlier one with the same rarest word that may match it; at most one for each b.
+    """Pairs (a, b) of a set b and an earlier one of its group that may match it; at most one for each b.
 
-    In each round the earliest set left of every word leads, and those that may match it are done. A word
-    takes part for as long as a quarter of its sets find their leader in a round, so the rounds end soon.
+    Sets are grouped by the last two words of their prefixes. Rare words that set a copy apart come first in its
+    prefix, so copies share these. In each round the earliest set left of every group leads, and those that may
+    match it are done. A group takes part for as long as a quarter of its sets find their leader in a round, so
+    the rounds end soon.
     """
     spark, done, k = sets.sparkSession, None, 0
-    left = sets.select("set_key", "n", "at", "parity", F.element_at("prefix", 1).alias("token"))
+    left = sets.select("set_key", "n", "at", "parity", F.xxhash64(F.slice(F.reverse("prefix"), 1, 2)).alias("words"))
     while True:
-        heads = left.groupBy("token").agg(F.min(F.struct("at", "set_key", "n", "parity")).alias("head"))
-        (left.join(heads, "token").where(F.col("set_key") != F.col("head.set_key"))
+        heads = left.groupBy("words").agg(F.min(F.struct("at", "set_key", "n", "parity")).alias("head"))
+        (left.join(heads, "words").where(F.col("set_key") != F.col("head.set_key"))
          .select(*left.columns, F.col("head.set_key").alias("a"), _may_match("", "head.", percent).alias("near"))
          .write.parquet(f"{folder}/{k}"))
         judged = spark.read.parquet(f"{folder}/{k}")
         found = judged.where("near").select("a", F.col("set_key").alias("b"))
         done = found if done is None else done.unionAll(found)
-        busy = judged.groupBy("token").agg(F.count_if("near").alias("hits"), F.count("*").alias("all")).where("4 * hits >= all AND hits < all")
-        left = judged.where("NOT near").join(busy, "token", "left_semi").select(*left.columns)
+        busy = judged.groupBy("words").agg(F.count_if("near").alias("hits"), F.count("*").alias("all")).where("4 * hits >= all AND hits < all")
+        left = judged.where("NOT near").join(busy, "words", "left_semi").select(*left.columns)
         if left.isEmpty():
             return done
         k += 1
@@ -122,7 +124,7 @@ def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> Dat
     few words. Lengths and the places of the shared words rule out most pairs
     before any text is compared.
 
-    Each set is first compared with one earlier set that has the same rarest word.
+    Each set is first compared with one earlier set that shares some of its rarer words.
     That settles most lines of a large group of near copies, which then need not meet
     all others.
     """
@@ -140,11 +142,11 @@ def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> Dat
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
 
-    _confirm(_leaders(sets, percent, f"{folder}/leaders"), sets, docs, percent, f"{folder}/heads").write.parquet(f"{folder}/settled")
+    pairable = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1))  # a smaller set has no similar one but itself
+    _confirm(_leaders(pairable, percent, f"{folder}/leaders"), sets, docs, percent, f"{folder}/heads").write.parquet(f"{folder}/settled")
     settled = spark.read.parquet(f"{folder}/settled")
 
-    posted = (sets.where(100 * F.col("n") >= percent * (F.col("n") + 1))  # a smaller set has no similar one but itself
-              .join(settled.withColumn("settled", F.lit(True)), "set_key", "left")
+    posted = (pairable.join(settled.withColumn("settled", F.lit(True)), "set_key", "left")
               .select("set_key", F.col("at.doc_id").alias("doc_id"), "n", "parity", F.col("settled").isNull().alias("open"),
                       F.posexplode("prefix").alias("place", "token"))
               .repartition("token"))
