@@ -139,12 +139,13 @@ def row_size_estimate(df: DataFrame, fraction: float = 0.01, seed: int | None =
 
 
 def storage_profile(df: DataFrame, table_name: str, key: str, small_file_bytes: int = 32 * 1024 * 1024) -> DataFrame:
-    """Rows and bytes per file and partition folder of a table, with each file's
-    key range, the table's small-file share and how many files overlap in key.
+    """Rows and bytes per file of a table, with the totals of its partition folder and of the
+    table, the table's small-file share and how many files overlap in key.
 
     Per-file figures come from one grouped scan on the file metadata column.
-    Files are then ordered by their lowest key within the table: a file overlaps
-    when its lowest key is not above the highest key of the files before it.
+    Within a partition folder, files are ordered by their lowest key: a file overlaps
+    when its lowest key is not above the highest key of the files before it. Files of
+    different partitions are not compared, since a reader skips whole partitions first.
     """
     files = df.select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_bytes"), key
@@ -152,23 +153,25 @@ def storage_profile(df: DataFrame, table_name: str, key: str, small_file_bytes:
         F.count(F.lit(1)).alias("rows"), F.first("file_bytes").alias("bytes"),
         F.min(key).alias("min_key"), F.max(key).alias("max_key"),
     )
-    by_min = Window.partitionBy("table_name").orderBy("min_key", "file_path")
+    partition = Window.partitionBy("partition")
+    by_min = partition.orderBy("min_key", "file_path")
     prior_max = F.max("max_key").over(by_min.rowsBetween(Window.unboundedPreceding, -1))
-    table = Window.partitionBy("table_name")
-    out = files.withColumn("table_name", F.lit(table_name)).withColumn(
+    judged = files.withColumn("table_name", F.lit(table_name)).withColumn(
         "partition", F.regexp_extract("file_path", r"/([^/]+=[^/]*)/[^/]+$", 1)
     ).withColumn("overlaps_previous", F.coalesce(F.col("min_key") <= prior_max, F.lit(False))).withColumn(
         "is_small", F.col("bytes") < small_file_bytes
+    ).withColumn("partition_files", F.count(F.lit(1)).over(partition)).withColumn(
+        "partition_rows", F.sum("rows").over(partition)).withColumn("partition_bytes", F.sum("bytes").over(partition))
+    totals = judged.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("table_files"), F.sum("rows").alias("table_rows"), F.sum("bytes").alias("table_bytes"),
+        (F.count_if("is_small") / F.count(F.lit(1))).alias("small_file_share"),
+        F.count_if("overlaps_previous").alias("overlapping_files"),
     )
-    return out.select(
+    return judged.join(F.broadcast(totals), "table_name").select(  # the totals are one row
         "table_name", "partition", "file_path", "rows", "bytes",
         F.col("min_key").cast("string").alias("min_key"), F.col("max_key").cast("string").alias("max_key"),
-        "is_small", "overlaps_previous",
-        F.count(F.lit(1)).over(table).alias("table_files"),
-        F.sum("rows").over(table).alias("table_rows"),
-        F.sum("bytes").over(table).alias("table_bytes"),
-        (F.count_if("is_small").over(table) / F.count(F.lit(1)).over(table)).alias("small_file_share"),
-        F.count_if("overlaps_previous").over(table).alias("overlapping_files"),
+        "is_small", "overlaps_previous", "partition_files", "partition_rows", "partition_bytes",
+        "table_files", "table_rows", "table_bytes", "small_file_share", "overlapping_files",
     )
 
 

@@ -246,9 +246,9 @@ def purge_partitions(spark: SparkSession, path: str, purge_date: dt.datetime, re
 
     Guards, each refusing the job: the table exists; the floored date is no
     later than 1 January of year(as_of) - keep_years; partition 1 is empty; some
-    boundary lies before the floored date. The old partitions are switched out
-    to a staging table and discarded, the source is checked to hold no row
-    before the floored date, and then the boundaries before it are removed.
+    boundary lies before the floored date. The files of the old partitions are
+    counted and leave the table without being copied, the table is checked to
+    hold no row before the floored date, and then the boundaries before it are removed.
     Every step is logged with the requestor, approver and runner.
     """
     floored = dt.datetime(purge_date.year, purge_date.month, 1)
@@ -269,14 +269,13 @@ def purge_partitions(spark: SparkSession, path: str, purge_date: dt.datetime, re
         if not any(b < floored for b in bounds):
             raise store.RewriteRefused("no boundary lies before the purge date")
         rows_before = store.read(spark, path).count()
-        staging = new_work_dir(spark, "purge_staging")
-        moved = _switch_out(spark, path, m, floored, staging)
-        removed_rows = moved.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-        sm = store.manifest(spark, staging) if store.latest_manifest(spark, staging) else None
-        if sm is not None:
-            store.replace_files(spark, staging, sm, sm.files, [])
-        store.log(spark, staging, op, "discard", f"rows={removed_rows}", None, requestor, approver)
-        m2 = store.manifest(spark, path)
+        old = [(i + 2, b) for i, b in enumerate(bounds) if b < floored]
+        files = _files_of(m, {key_of(b) for _, b in old})
+        counts = {r[KEY]: r["count"] for r in read_files(spark, path, m, files).groupBy(KEY).count().collect()} if files else {}
+        removed_rows = sum(counts.values())
+        m2 = store.replace_files(spark, path, m, files, [])
+        store.log_steps(spark, path, op, [(f"discard partition {n}", f"lower={b.isoformat()} rows={counts.get(key_of(b), 0)}")
+                                          for n, b in old], m2.version, requestor, approver)
         left = store.read(spark, path).filter(F.col(col) < ntz(floored)).count()
         if left:
             raise RuntimeError(f"{left} rows before {floored} remain; boundaries kept")

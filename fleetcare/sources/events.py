@@ -32,7 +32,7 @@ def iso_utc(text: Column) -> Column:
 
 
 def parse_events(events: DataFrame) -> DataFrame:
-    """Typed fields of every event row, plus `well_formed`.
+    """Typed fields of every event row, plus `well_formed` and the payload's SHA-256.
 
     Absent elements give NULL; numbers that do not parse give NULL too.
     """
@@ -49,7 +49,7 @@ def parse_events(events: DataFrame) -> DataFrame:
         named_value(p, "data", "physical_reads").try_cast("bigint").alias("physical_reads"),
         named_value(p, "data", "operation").try_cast("int").alias("operation"),
         named_value(p, "data", "alloc_unit_id").try_cast("bigint").alias("alloc_unit_id"),
-        is_well_formed(p, "event").alias("well_formed"),
+        is_well_formed(p, "event").alias("well_formed"), F.sha2(p, 256).alias("payload_hash"),
     )
 
 

@@ -22,8 +22,8 @@ def page_split_counts(events: DataFrame, dedupe_within: str | None = None,
                       window: str | None = None, lateness: str = "1 hour") -> DataFrame:
     """Running count of page splits per server and database.
 
-    Rows equal in all columns count once: the stream keeps the counted rows as
-    checkpointed de-duplication state, so a repeat arriving later, even after a
+    Rows equal in all columns count once: the stream keeps the place and payload hash
+    of every page split as checkpointed de-duplication state, so a repeat arriving later, even after a
     restart, is not counted again. Late rows count like any other. By default
     that state is kept forever; `dedupe_within` bounds it to repeats within
     that time of the event, by event time. `by` picks the key, for instance
@@ -37,10 +37,10 @@ def page_split_counts(events: DataFrame, dedupe_within: str | None = None,
         stamp = iso_utc(root_attribute(F.col("event_data"), "event", "timestamp"))
         timed = splits.withColumn("_stamp", stamp).withColumn("_t", event_time("_stamp"))
         once = timed.withWatermark("_t", dedupe_within).dropDuplicatesWithinWatermark(list(events.columns))
-        parsed = parse_events(once.drop("_t", "_stamp"))
-    else:
-        parsed = parse_events(splits.dropDuplicates())
-    parsed = parsed.filter(F.col("well_formed") & (F.col("operation") == PAGE_SPLIT))
+        splits = once.drop("_t", "_stamp")
+    parsed = parse_events(splits).filter(F.col("well_formed") & (F.col("operation") == PAGE_SPLIT))
+    if not (dedupe_within and events.isStreaming):
+        parsed = parsed.dropDuplicates(["server_id", "file_name", "file_offset", "payload_hash"])
     if database_id is not None:
         parsed = parsed.filter(F.col("database_id") == database_id)
     if window is None:

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetcare.operators import quality
 from fleetcare.plans import deletes, layout, partitions, store
 from fleetcare.plans import files as cf
 from fleetcare.plans.rewrite import read_files
@@ -98,6 +99,8 @@ def test_purge_guards_and_outcome(spark, scratch_dir):
     assert (out.partitions_removed, out.rows_removed, out.partitions_remaining) == (1, 3, 3)
     assert out.rows_remaining == len(data) - 3
     assert store.read(spark, path).filter(F.col("day") < D(2020, 2, 1)).count() == 0
+    writes = [n for n in os.listdir(os.path.join(path, "data")) if n.startswith("write=")]
+    assert len(writes) == 1  # purging copies no rows
     runners = store.operation_log(spark, path).filter("operation = 'purge_partitions'").select("requestor", "approver")
     assert set(map(tuple, runners.distinct().collect())) == {("a", "b")}
     bad = os.path.join(scratch_dir, "q")
@@ -240,3 +243,15 @@ def test_failure_before_publish_leaves_table_unchanged(spark, table, monkeypatch
     assert not store.unfinished(spark, table)
     partitions.merge_partitions(spark, table, D(2020, 2, 1))
     assert multiset(store.read(spark, table).drop("range_lower")) == sorted(r[:-1] for r in before)
+
+
+def test_storage_profile_totals_and_overlap(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "profile")
+    for part, keys in (("a", [1, 5]), ("a", [3, 9]), ("b", [4])):
+        spark.createDataFrame([(k,) for k in keys], "k BIGINT").coalesce(1).write.mode("append").parquet(f"{path}/p={part}")
+    got = quality.storage_profile(spark.read.parquet(path), "t", "k").orderBy("partition", "min_key").collect()
+    assert [(r.partition, r.rows, r.min_key, r.max_key, r.overlaps_previous) for r in got] == [
+        ("p=a", 2, "1", "5", False), ("p=a", 2, "3", "9", True), ("p=b", 1, "4", "4", False)]
+    assert [(r.partition_files, r.partition_rows) for r in got] == [(2, 4), (2, 4), (1, 1)]
+    assert {(r.table_files, r.table_rows, r.small_file_share, r.overlapping_files) for r in got} == {(3, 5, 1.0, 1)}
+    assert got[0].partition_bytes == got[0].bytes + got[1].bytes
