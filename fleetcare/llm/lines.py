@@ -115,9 +115,9 @@ def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> Dat
     Two lines match if their sets of words have a Jaccard similarity of `percent`
     or more. Earlier means a smaller doc_id, or the same and a smaller number. All
     lines are judged on the input, so a line goes even if its match goes too. Lines
-    of fewer than `min_words` different words are left alone. Lines with a NULL
-    doc_id and NULL texts take no part; rows that repeat a doc_id and its text
-    count as one.
+    of fewer than `min_words` different words match only lines of the same words,
+    and blank lines match none. Lines with a NULL doc_id and NULL texts take no
+    part; rows that repeat a doc_id and its text count as one.
 
     Lines with equal sets become one. The rest is a prefix-filter join: with words
     ordered from rare to common, two similar sets must share two of their first
@@ -136,13 +136,13 @@ def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> Dat
     (_lines(docs).withColumn("tokens", _tokens("line", _commonness(docs))).withColumn("n", F.size("tokens"))
      .select("doc_id", "line_no", "text_key", F.xxhash64("tokens").alias("set_key"), "n", prefix.alias("prefix"), parity.alias("parity")).write.parquet(f"{folder}/lines"))
     # filtered after the write: a filter on n before it would compute all tokens twice
-    rows = spark.read.parquet(f"{folder}/lines").where(F.col("n") >= min_words).withColumn("at", F.struct("doc_id", "line_no", "text_key"))
+    rows = spark.read.parquet(f"{folder}/lines").where("n > 0").withColumn("at", F.struct("doc_id", "line_no", "text_key"))
     (rows.groupBy("set_key").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
                                  F.first("parity").alias("parity"))
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
 
-    pairable = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1))  # a smaller set has no similar one but itself
+    pairable = sets.where((F.col("n") >= min_words) & (100 * F.col("n") >= percent * (F.col("n") + 1)))  # a smaller set matches itself alone
     _confirm(_leaders(pairable, percent, f"{folder}/leaders"), sets, docs, percent, f"{folder}/heads").write.parquet(f"{folder}/settled")
     settled = spark.read.parquet(f"{folder}/settled")
 

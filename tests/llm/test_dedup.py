@@ -96,10 +96,9 @@ def test_similar_lines_match_brute_force(spark, percent):
     for i, text in rows[:40]:
         for k, line in enumerate(text.split("\n")):
             words = set(WORD.findall(line))
-            if len(words) >= 5:
-                if any(100 * len(words & s) >= percent * len(words | s) for s in seen):
-                    expected.add((i, k))
-                seen.append(words)
+            if any(words == s or min(len(words), len(s)) >= 5 and 100 * len(words & s) >= percent * len(words | s) for s in seen):
+                expected.add((i, k))
+            seen.append(words)
     docs = table(spark, rows)
     found = similar_lines(docs, percent)
     assert {tuple(r) for r in found.collect()} == expected
@@ -107,3 +106,8 @@ def test_similar_lines_match_brute_force(spark, percent):
     for i, text in rows[:40]:
         kept = "\n".join(line for k, line in enumerate(text.split("\n")) if (i, k) not in expected)
         assert left.get(i, "") == kept
+
+
+def test_short_lines_go_when_repeated(spark):
+    rows = [(1, "All rights reserved.\n\none"), (2, "All rights reserved.\n\nAll rights"), (3, "reserved. rights All\none\n \t")]
+    assert {tuple(r) for r in similar_lines(table(spark, rows)).collect()} == {(2, 0), (3, 0), (3, 1)}
