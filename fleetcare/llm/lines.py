@@ -109,7 +109,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, f
             .select(F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("set_key")).distinct())
 
 
-def similar_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> DataFrame:
+def similar_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
     """Lines that resemble an earlier one: (doc_id, line_no), numbers from 0.
 
     Two lines match if their sets of words have a Jaccard similarity of `percent`

@@ -111,3 +111,8 @@ def test_similar_lines_match_brute_force(spark, percent):
 def test_short_lines_go_when_repeated(spark):
     rows = [(1, "All rights reserved.\n\none"), (2, "All rights reserved.\n\nAll rights"), (3, "reserved. rights All\none\n \t")]
     assert {tuple(r) for r in similar_lines(table(spark, rows)).collect()} == {(2, 0), (3, 0), (3, 1)}
+
+
+def test_a_replaced_word_in_ten_leaves_lines_similar(spark):
+    rows = [(1, "one two three four five six seven eight nine ten"), (2, "one two three four five six seven eight nine other")]
+    assert [tuple(r) for r in similar_lines(table(spark, rows)).collect()] == [(2, 0)]
