@@ -9,12 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetcare.llm.groups import together, whole_groups
 from fleetcare.llm.hashing import windows, word_hashes
 from fleetcare.llm.text import DOCUMENTS, byte_words, read, slices
+from fleetcare.session import new_work_dir
 
 PHRASE = 6  # words
-NONE = np.uint64(2**64 - 1)
 
 
 def _least(values: np.ndarray, reach: int) -> np.ndarray:
@@ -54,7 +53,17 @@ def _phrases(window: int):
     return run
 
 
-PASSAGES = "meeting BIGINT, row_id BIGINT, doc_id BIGINT, first BIGINT, windows ARRAY<BIGINT>"
+PASSAGES = "row_id BIGINT, doc_id BIGINT, first BIGINT, stop BIGINT, windows ARRAY<BIGINT>"
+
+
+def _later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which windows also stand in a document with a smaller id, among those given."""
+    order = np.lexsort((docs, hashes))
+    hashes, sorted_docs = hashes[order], docs[order]
+    begins = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(order)]
+    later = np.zeros(len(order), bool)
+    later[order] = sorted_docs > sorted_docs[np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
+    return later
 
 
 def _locate(window: int):
@@ -62,9 +71,9 @@ def _locate(window: int):
 
     The phrases of a shard of documents make one automaton, and each document of
     the shard runs through it. The windows around the places found are described
-    by fingerprints, in rows keyed by their phrase. Of equal passages in the shard
-    only the one with the least doc_id is passed on; the others are settled, and
-    say so by an empty list in place of their fingerprints.
+    by fingerprints. Of equal windows in the shard only those with the least doc_id
+    are passed on; the others are settled, and come as word ranges without
+    fingerprints. So a passage that many documents share leaves the shard once.
     """
     import ahocorasick
 
@@ -75,62 +84,30 @@ def _locate(window: int):
             for phrase in {p for own in phrases for p in own}:
                 automaton.add_word(f" {phrase} ", True)
             automaton.make_automaton()
-            out: list[tuple] = []
-            for row, doc, text in zip(rows, ids, texts):
+            places, found = [np.zeros(0, "i8")], [np.zeros(0, "i8")]
+            for text in texts:
                 words = text.encode().split()
                 plain = b" ".join(words).decode()
                 spaces = np.cumsum([len(w) + 1 for w in plain.split(" ")])  # in " plain ", the place after each word
                 ends = np.fromiter((end for end, _ in automaton.iter(f" {plain} ")), "i8")
-                hashes = word_hashes([text.encode()])[0]
-                seen = np.full(len(hashes) - PHRASE + 1, NONE)
-                places = np.searchsorted(spaces, ends) - PHRASE + 1
-                seen[places] = windows(hashes, PHRASE)[places]
-                keys, whole = _least(seen, window - PHRASE + 1), windows(hashes, window).view("i8")
-                cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-                out += [(keys[a], row, doc, a, whole[a:b]) for a, b in zip(cuts, cuts[1:]) if keys[a] != NONE]
-            out.sort(key=lambda x: x[2])
-            first: dict[bytes, int] = {}
-            settled = []
-            for k, x in enumerate(out):
-                if first.setdefault(x[4].tobytes(), x[2]) < x[2]:
-                    settled.append((k, len(x[4])))
-            for k, n in settled:
-                key, row, doc, start, _ = out[k]
-                out[k] = (np.uint64(row & (2**63 - 1)), row, doc, -1 - start - (n << 32), np.zeros(0, "i8"))
-            columns = list(zip(*out)) or [()] * 5
-            yield pa.RecordBatch.from_pydict({
-                "meeting": pa.array(np.array(columns[0], "u8").view("i8")), "row_id": pa.array(columns[1], pa.int64()),
-                "doc_id": pa.array(columns[2], pa.int64()), "first": pa.array(columns[3], pa.int64()),
-                "windows": pa.array(columns[4], pa.list_(pa.int64()))})
-
-    return run
-
-
-def _copies(window: int):
-    """Arrow function over passages of one phrase after another: word ranges that copy an earlier document."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches):
-            rows, docs, first = (table.column(k).combine_chunks().to_numpy(zero_copy_only=False) for k in (1, 2, 3))
-            lists = table.column(4).combine_chunks()
-            sizes, hashes = lists.value_lengths().to_numpy(zero_copy_only=False), lists.flatten().to_numpy(zero_copy_only=False)
-            of = np.repeat(np.arange(len(rows)), sizes)
-            order = np.lexsort((docs[of], hashes))
-            begins = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])[: len(order)]
-            least = docs[of][order][np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
-            again = np.zeros(len(order), bool)
-            again[order] = docs[of][order] > least
-            at = first[of] + np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            of, at = of[again], at[again]
-            new = np.concatenate([[True], (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1)])[: len(of)]
-            last = np.concatenate([new[1:], [True]])[: len(of)]
-            known = np.flatnonzero(first < 0)  # settled before
-            code = -1 - first[known]
-            start, n = code & (2**32 - 1), code >> 32
+                seen = np.zeros(len(words) - PHRASE + 2, "i8")
+                seen[np.searchsorted(spaces, ends) - PHRASE + 2] = 1
+                seen = np.cumsum(seen)
+                reach = window - PHRASE + 1
+                at = np.flatnonzero(seen[reach:] > seen[:-reach])  # windows that hold a phrase
+                places.append(at)
+                found.append(windows(word_hashes([text.encode()])[0], window).view("i8")[at])
+            of = np.repeat(np.arange(len(texts)), [len(x) for x in places[1:]])
+            at, hashes = np.concatenate(places), np.concatenate(found)
+            rows, ids = np.array(rows, "i8"), np.array(ids, "i8")
+            settled = _later(hashes, ids[of])
+            new = (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1) | (settled[1:] != settled[:-1])
+            starts = np.flatnonzero(np.concatenate([[True], new])[: len(of)])
+            stops = np.append(starts[1:], len(of))[: len(starts)]
+            lists = [None if settled[a] else hashes[a:b] for a, b in zip(starts, stops)]
             yield pa.RecordBatch.from_pydict({
-                "row_id": pa.array(np.concatenate([rows[of[new]], rows[known]])),
-                "first": pa.array(np.concatenate([at[new], start])),
-                "stop": pa.array(np.concatenate([at[last] + window, start + n + window - 1]))})
+                "row_id": pa.array(rows[of[starts]]), "doc_id": pa.array(ids[of[starts]]), "first": pa.array(at[starts]),
+                "stop": pa.array(at[stops - 1] + window), "windows": pa.array(lists, pa.list_(pa.int64()))})
 
     return run
 
@@ -138,23 +115,31 @@ def _copies(window: int):
 def copied_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
     """Word ranges [first, stop) of each document that repeat an earlier one: (row_id, first, stop).
 
-    `docs` has row_id, doc_id and text. A range is a run of windows of `window`
-    words, each of which also starts in a document with a smaller doc_id.
+    `docs` has row_id, doc_id and text. A range is one or more windows of `window`
+    words in a row, each of which also stands in a document with a smaller doc_id.
+    Ranges may overlap.
 
     1. Every window offers one phrase; phrases offered by two documents recur.
     2. Each shard of documents compiles the recurring phrases of its documents into
        an Aho-Corasick automaton and streams the documents through it. An automaton
        is as large as its shard, so the work grows in proportion to the corpus.
-    3. The windows around the places found meet by phrase, and the least doc_id
-       that has a window keeps it.
+    3. The least doc_id of each window around the places found is a plain minimum,
+       and the windows of later documents are copies. No task ever holds all
+       documents that share a passage.
     """
     offered = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("row_id", "doc_id", "text").mapInArrow(
         _phrases(window), "row_id BIGINT, doc_id BIGINT, phrase STRING")
     recurring = offered.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("phrase")
     own = offered.join(recurring, "phrase").groupBy("row_id").agg(F.collect_set("phrase").alias("phrases"))
-    passages = (docs.select("row_id", "doc_id", "text").join(own, "row_id").select("row_id", "doc_id", "text", "phrases")
-                .mapInArrow(_locate(window), PASSAGES))
-    return together(passages).mapInArrow(_copies(window), "row_id BIGINT, first BIGINT, stop BIGINT")
+    folder = new_work_dir(docs.sparkSession, "repeats")
+    (docs.select("row_id", "doc_id", "text").join(own, "row_id").select("row_id", "doc_id", "text", "phrases")
+     .mapInArrow(_locate(window), PASSAGES).write.parquet(f"{folder}/passages"))
+    passages = docs.sparkSession.read.schema(PASSAGES).parquet(f"{folder}/passages")
+    single = passages.select("row_id", "doc_id", "first", F.posexplode("windows").alias("place", "window"))
+    least = single.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("window", "low")
+    at = F.col("first") + F.col("place")
+    copies = single.join(least, "window").where("doc_id > low").select("row_id", at.alias("first"), (at + window).alias("stop"))
+    return passages.where("windows IS NULL").select("row_id", "first", "stop").unionAll(copies)
 
 
 def _keep(text: str | None, ranges: list[dict] | None) -> tuple[int, int, bytes]:
