@@ -8,6 +8,8 @@ from functools import cache
 
 #: How the vocabulary splits a text before it merges byte pairs.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that the vocabulary has besides its ranks.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 def default_tokenizer() -> str:
@@ -21,14 +23,14 @@ def _encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def encode(path: str, text: str | None) -> bytes:
     """The ids of a text as little-endian unsigned 32-bit integers; none for NULL.
 
     `path` is a file of ranks. They give the ids that the `tokenizers` library
-    gives for the same vocabulary, about three times as fast. Names of special
-    tokens inside a text are plain text.
+    gives for the same vocabulary, about three times as fast. The name of a
+    special token inside a text becomes that token, as it does there.
     """
-    return _encoding(path).encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes() if text else b""
+    return _encoding(path).encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes() if text else b""

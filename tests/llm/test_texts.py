@@ -12,14 +12,13 @@ from fleetcare.llm import benchmark, chat, language, lengths, packing, quality,
 from fleetcare.llm.tokens import default_tokenizer, encode
 
 #: Odd characters: controls, double blanks, marks, names of special tokens.
-ODD = ["", " ", "\n", "a\n\n b", "  x  y ", "<|endoftext|> it's", "é漢🎉́ ½", "a\x00b\x1c c", "no break", "x" * 5000]
+ODD = ["", " ", "\n", "a\n\n b", "  x  y ", "<|endoftext|> it's", "a <|endoftext|><|endoftext|>\n<|endoftext", "é漢🎉́ ½", "a\x00b\x1c c", "no break", "x" * 5000]
 
 
 def test_ids_equal_those_of_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
     for text in ODD:
         assert np.frombuffer(encode(default_tokenizer(), text), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
 
