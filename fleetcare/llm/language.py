@@ -81,8 +81,12 @@ def _grams(word: str, size: int) -> list[str]:
 
 
 def _log_shares(table: dict[str, list[int]], totals: list[int]) -> dict[str, tuple[float, ...]]:
-    """Logarithms of shares; a count of 0 counts as a tenth."""
-    return {key: tuple(math.log((x or 0.1) / total) for x, total in zip(n, totals)) for key, n in table.items()}
+    """Logarithms of shares; a count of 0 has the same share in every language, a tenth of one in the largest.
+
+    With a share of its own, the language with the least training text would lose least by a word that it lacks.
+    """
+    none = math.log(0.1 / max(totals, default=1))
+    return {key: tuple(math.log(x / total) if x else none for x, total in zip(n, totals)) for key, n in table.items()}
 
 
 def train(docs: DataFrame, *, max_docs: int = 5_000, max_words: int = 30_000) -> LanguageModel:

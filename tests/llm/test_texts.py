@@ -147,6 +147,16 @@ def test_languages_of_seen_and_unseen_words(spark):
     assert language.train(docs.limit(0)).predict("the")[0] == "und"
 
 
+def test_a_language_with_one_short_text_takes_no_others():
+    # Made-up words stand for two languages.
+    rng = random.Random(6)
+    common = Counter("".join(rng.choices("abcdefgh", k=6)) for _ in range(2_000))
+    model = language.LanguageModel({"large": common, "small": {"tuk": 2, "vosp": 1, "zurk": 1}})
+    for _ in range(50):
+        assert model.predict(" ".join(rng.choices(list(common), k=20)))[0] == "large"
+    assert model.predict("Zurk tuk vosp")[0] == "small"
+
+
 def test_toxic_grammar_and_held_out_accuracy(spark):
     model = toxicity.ToxicityModel({"moron": 5.0, "grubl*": 4.0})
     kinds = lambda text: {toxicity.KINDS[k] for k in np.flatnonzero(model.matches(text))}
