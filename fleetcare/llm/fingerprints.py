@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 SIDE = 5  # cells in each of the three parts of a table
+FULL = 16  # passages of two texts from which a table is not tried before they are dealt out to larger ones
 ROUNDS = 12  # of taking out single digests, at most; what is left then is split up and tried again
 
 # Parts of the expression in `_DECODE`. Each uses variables that the lambda around it binds.
@@ -27,15 +28,16 @@ _SINGLE = (f"array_distinct(transform(filter({{0}}, x -> abs(x.n) = 1 AND xxhash
            f" x -> transform(array(x.key), key -> struct(key, x.n AS n, x.check AS check, {_PLACES} AS places))[0]))")
 _TABLE = f"zip_with({_CELLS.format('t.a')}, {_CELLS.format('t.b')}, (cell, x) -> {_MINUS})"
 _START = f"transform(array({_TABLE}), cells -> named_struct('cells', cells, 'single', {_SINGLE.format('cells')}, 'found', CAST(array() AS ARRAY<STRUCT<key: BIGINT, n: INT>>)))[0]"
-_TAKEN = f"transform(state.cells, (c, place) -> aggregate(filter(state.single, x -> getbit(x.places, place) = 1), c, (cell, x) -> {_MINUS}))"
+_TAKEN = f"transform(state.cells, (c, place) -> if(c.key = 0, c, aggregate(filter(state.single, x -> getbit(x.places, place) = 1), c, (cell, x) -> {_MINUS})))"
 _PEEL = (f"aggregate(sequence(1, {ROUNDS}), {_START}, (state, k) -> if(size(state.single) = 0, state, transform(array({_TAKEN}), cells -> named_struct("
          f"'cells', cells, 'single', {_SINGLE.format('cells')}, 'found', concat(state.found, transform(state.single, x -> struct(x.key, x.n)))))[0]))")
-_TRIED = f"transform(work.left, t -> struct(t.a AS a, t.b AS b, {_PEEL} AS peeled))"
+_FITS = f"size(t.a) + size(t.b) <= {FULL}"
+_TRIED = f"transform(filter(work.left, t -> {_FITS}), t -> struct(t.a AS a, t.b AS b, {_PEEL} AS peeled))"
 _OPEN = "exists(t.peeled.cells, x -> x.n != 0 OR x.key != 0)"
 _SPLIT = "filter(t.{0}, x -> (shiftrightunsigned(x.check, 3 * level) & 7) = part)"
 _DECODE = ("aggregate(sequence(0, 20), named_struct('left', array(struct({0} AS a, {1} AS b)), 'found', CAST(array() AS ARRAY<STRUCT<key: BIGINT, n: INT>>)),"
            f" (work, level) -> if(size(work.left) = 0, work, transform(array({_TRIED}), tried -> named_struct("
-           f"'left', flatten(transform(filter(tried, t -> {_OPEN}), t -> transform(sequence(0, 7), part -> struct({_SPLIT.format('a')} AS a, {_SPLIT.format('b')} AS b)))),"
+           f"'left', flatten(transform(concat(transform(filter(tried, t -> {_OPEN}), t -> struct(t.a, t.b)), filter(work.left, t -> NOT ({_FITS}))), t -> transform(sequence(0, 7), part -> struct({_SPLIT.format('a')} AS a, {_SPLIT.format('b')} AS b)))),"
            f" 'found', concat(work.found, flatten(transform(filter(tried, t -> NOT {_OPEN}), t -> t.peeled.found)))))[0])).found")
 
 
@@ -54,9 +56,9 @@ def fingerprint(digests: str) -> Column:
 def differing(a: str, b: str) -> Column:
     """The digests that only one of two sets of passages has: (key, n), where n is 1 for set `a` and -1 for `b`.
 
-    The tables of both are subtracted and emptied. Where that fails because too much
-    differs, the passages are dealt out to eight larger tables by their hashes, and so
-    on, so tables grow only where the texts differ, until all are found.
+    The tables of both are subtracted and emptied. Long texts start with several tables,
+    to which their hashes deal the passages out. Where a table fails because too much
+    differs, eight more take its passages, and so on until all are found.
     """
     return F.expr(_DECODE.format(_MARKED.format(a), _MARKED.format(b)))
 
