@@ -19,17 +19,11 @@ STATISTICS_SCHEMA = ("server_id BIGINT, database_id INT, object_id BIGINT, stats
                      "rows BIGINT, modification_counter BIGINT, last_updated TIMESTAMP_NTZ")
 # Declared foreign-key columns of the referencing tables.
 FK_COLUMNS_SCHEMA = ("server_id BIGINT, database_id INT, fk_id BIGINT, fk_name STRING, parent_object_id BIGINT, "
-                     "constraint_column_id INT, column_name STRING")
+                     "referenced_object_id BIGINT, constraint_column_id INT, column_name STRING")
 # Missing-index suggestions with their usage statistics.
 MISSING_INDEX_SCHEMA = ("server_id BIGINT, database_id INT, object_id BIGINT, equality_columns STRING, "
                         "inequality_columns STRING, included_columns STRING, avg_total_user_cost DOUBLE, "
                         "avg_user_impact DOUBLE, user_seeks BIGINT, user_scans BIGINT")
-# Index usage counters per index.
-INDEX_USAGE_SCHEMA = ("server_id BIGINT, database_id INT, object_id BIGINT, index_id INT, filegroup STRING, "
-                      "user_seeks BIGINT, user_scans BIGINT, user_lookups BIGINT, user_updates BIGINT, "
-                      "system_seeks BIGINT, system_scans BIGINT, system_lookups BIGINT, system_updates BIGINT, "
-                      "last_user_seek TIMESTAMP_NTZ, last_user_scan TIMESTAMP_NTZ, last_user_lookup TIMESTAMP_NTZ, "
-                      "last_user_update TIMESTAMP_NTZ")
 
 
 def _user_tables(catalog: DataFrame) -> DataFrame:
@@ -64,20 +58,23 @@ def stale_statistics(stats: DataFrame, catalog: DataFrame, min_rows: int = 500,
 
 
 def unindexed_foreign_keys(fk_columns: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Foreign keys whose columns, in declared order, lead no index of the
-    referencing table. Any index with id above 0 counts, filtered or disabled.
+    """Foreign keys between user tables whose columns, in declared order, lead no index of
+    the referencing table. Any index with id above 0 counts, filtered or disabled.
 
     Index keys are expanded to their leading prefixes (at most their key count)
     and matched to the key's column list by an exact equi-join and anti-join.
     """
-    fks = fk_columns.groupBy("server_id", "database_id", "fk_id", "fk_name", F.col("parent_object_id").alias("object_id")).agg(
+    fks = fk_columns.groupBy("server_id", "database_id", "fk_id", "fk_name", F.col("parent_object_id").alias("object_id"), "referenced_object_id").agg(
         F.array_sort(F.collect_list(F.struct("constraint_column_id", "column_name"))).alias("cols")
     ).withColumn("columns", F.col("cols.column_name")).drop("cols")
     idx = index_rows(catalog).filter(F.col("index_id") > 0).select(*OBJECT, F.col("key_cols.column_name").alias("keys"))
     prefixes = idx.filter(F.size("keys") > 0).select(
         *OBJECT, F.explode(F.sequence(F.lit(1), F.size("keys"))).alias("n"), "keys"
     ).select(*OBJECT, F.slice("keys", 1, F.col("n")).alias("columns")).distinct()
-    return fks.join(prefixes, [*OBJECT, "columns"], "left_anti")
+    user = _user_tables(catalog).select(*OBJECT).distinct()
+    between = fks.join(user, OBJECT, "left_semi").join(
+        user.withColumnRenamed("object_id", "referenced_object_id"), ["server_id", "database_id", "referenced_object_id"], "left_semi")
+    return between.join(prefixes, [*OBJECT, "columns"], "left_anti").select("server_id", "database_id", "fk_id", "fk_name", "object_id", "columns")
 
 
 def rank_missing_indexes(missing: DataFrame, min_score: float = 10, min_uses: int = 1000) -> DataFrame:
@@ -94,14 +91,20 @@ def rank_missing_indexes(missing: DataFrame, min_score: float = 10, min_uses: in
     ).filter((F.col("score") > min_score) & (F.col("uses") > min_uses)).orderBy(F.desc("raw_score")).drop("raw_score")
 
 
-def index_usage(catalog: DataFrame, usage: DataFrame, types: Iterable[int] = (1,), min_mb: int = 1000) -> DataFrame:
-    """Indexes of the given types over `min_mb` megabytes, with filegroup, rows,
-    size and user and system seeks, scans, lookups and updates, largest first.
-    Usage joins on the full index key, server and database included."""
-    idx = index_rows(catalog.filter(F.col("index_type").isin(list(types)))).select(
-        *INDEX, "object_name", "index_name", "index_type", F.col("row_count").alias("rows"),
-        int_div(F.col("used_pages") * 8, 1024).alias("size_mb"))
-    return idx.filter(F.col("size_mb") > min_mb).join(usage, INDEX).orderBy(F.desc("size_mb"))
+def index_usage(tables: DataFrame, types: Iterable[int] = (1,), min_mb: int = 1000) -> DataFrame:
+    """Allocation units over `min_mb` megabytes of indexes of the given types, with filegroup, rows, size and use.
+
+    Use means the user and system seeks, scans, lookups and updates since the last restart,
+    each with its last time. It is found within the table's own row. An index that was not
+    used has no entry there; it is listed with zeros, since large unused indexes matter most.
+    """
+    counters = [f"{who}_{kind}" for who in ("user", "system") for kind in ("seek", "scan", "lookup", "update")]
+    units = tables.select(*OBJECT, "object_name", "index_usage", F.explode("allocation_units").alias("unit")).withColumn(
+        "size_mb", int_div(F.col("unit.total_pages") * 8, 1024)).where(F.col("unit.index_type").isin(list(types)) & (F.col("size_mb") > min_mb))
+    use = F.get(F.filter("index_usage", lambda u: u["index_id"] == F.col("unit.index_id")), F.lit(0))
+    return units.withColumn("use", use).select(
+        *OBJECT, "object_name", "unit.allocation_unit_id", "unit.index_id", "unit.index_name", "unit.filegroup_name", F.col("unit.row_count").alias("rows"), "size_mb",
+        *(c for name in counters for c in (F.coalesce(f"use.{name}s", F.lit(0)).alias(f"{name}s"), F.col(f"use.last_{name}").alias(f"last_{name}"))))
 
 
 def stale_statistics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +118,11 @@ def unindexed_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
     return unindexed_foreign_keys(columns, read_table(spark, root, "index_catalog"))
 
 
+def index_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Use of the large clustered indexes of the fleet."""
+    return index_usage(read_table(spark, root, "table_reports"))
+
+
 def rank_missing_indexes_job(spark: SparkSession, root: str) -> DataFrame:
     """Indexes that the optimizers of the fleet missed most."""
     return rank_missing_indexes(read_items(spark, root, "table_reports", "missing_indexes", OBJECT))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -25,8 +26,10 @@ def create_new(spark: SparkSession, path: str, text: str) -> bool:
     fs, p = _fs(spark, path)
     try:
         out = fs.create(p, False)
-    except Exception:
-        return False
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -79,10 +82,25 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return out
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove one control file that this run created itself."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, False)
+_MADE: set[str] = set()
+
+
+def note_made(folder: str) -> None:
+    """Remember that this run makes a folder, so that it may remove files there."""
+    _MADE.add(folder)
+
+
+def remove_made(spark: SparkSession, folder: str, names: list[str] | None = None) -> None:
+    """Remove a folder that this run made, or only the named files below it."""
+    if folder not in _MADE:
+        raise PermissionError(f"{folder} was not made by this run")
+    for path, whole in [(folder, True)] if names is None else [(f"{folder}/{name}", False) for name in names]:
+        fs, p = _fs(spark, path)
+        fs.delete(p, whole)
+
+
+def made(folder: str) -> bool:
+    return folder in _MADE
 
 
 def write_json(spark: SparkSession, path: str, obj) -> bool:

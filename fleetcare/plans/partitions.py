@@ -146,9 +146,9 @@ def _files_of(m: store.Manifest, keys: set[str]) -> list[str]:
     return [f for f in m.files if any(f"/{KEY}={k}/" in f"/{f}" for k in keys)]
 
 
-def _rehome(spark: SparkSession, path: str, m: store.Manifest, keys: set[str], boundaries: list[dt.datetime],
-            operation: str) -> store.Manifest:
-    """Rewrite the partitions named by `keys` under a new boundary list and commit."""
+def _moved(spark: SparkSession, path: str, m: store.Manifest, keys: set[str], boundaries: list[dt.datetime],
+           operation: str) -> tuple[list[str], list[str]]:
+    """Write the partitions named by `keys` anew under another boundary list: their old and new files."""
     col, side = m.properties["column"], m.properties["side"]
     old = _files_of(m, keys)
     added: list[str] = []
@@ -161,7 +161,14 @@ def _rehome(spark: SparkSession, path: str, m: store.Manifest, keys: set[str], b
         if before != after:
             raise RuntimeError(f"{operation}: rewritten rows differ from the originals")
         store.log(spark, path, operation, "rewrite", f"partitions={sorted(keys)} rows={before[0]}", m.version)
-    new = store.replace_files(spark, path, m, old, added, _props(col, boundaries, side))
+    return old, added
+
+
+def _rehome(spark: SparkSession, path: str, m: store.Manifest, keys: set[str], boundaries: list[dt.datetime],
+            operation: str) -> store.Manifest:
+    """Rewrite the partitions named by `keys` under a new boundary list and commit."""
+    old, added = _moved(spark, path, m, keys, boundaries, operation)
+    new = store.replace_files(spark, path, m, old, added, _props(m.properties["column"], boundaries, m.properties["side"]))
     store.log(spark, path, operation, "boundaries", f"count={len(boundaries)}", new.version)
     return new
 
@@ -240,6 +247,26 @@ def _switch_out(spark: SparkSession, path: str, m: store.Manifest, before: dt.da
     return spark.createDataFrame(out, "partition_number INT, lower_boundary TIMESTAMP_NTZ, rows BIGINT")
 
 
+def _purge_month(spark: SparkSession, path: str, purge_date: dt.datetime, as_of: dt.datetime, keep_years: int) -> dt.datetime:
+    """The month to purge before; refused without a table or if rows must still be kept."""
+    floored = dt.datetime(purge_date.year, purge_date.month, 1)
+    if store.latest_manifest(spark, path) is None:
+        raise store.RewriteRefused(f"no table at {path}")
+    limit = dt.datetime(as_of.year - keep_years, 1, 1)
+    if floored > limit:
+        raise store.RewriteRefused(f"purge date {floored:%Y-%m-%d} is later than {limit:%Y-%m-%d}")
+    return floored
+
+
+def _refuse_purge(spark: SparkSession, path: str, m: store.Manifest, floored: dt.datetime) -> None:
+    """Refuse to purge a table with rows below all boundaries, or with nothing to purge."""
+    first = read_files(spark, path, m, _files_of(m, {MIN_KEY})).count() if _files_of(m, {MIN_KEY}) else 0
+    if first:
+        raise store.RewriteRefused(f"partition 1 holds {first} rows")
+    if not any(b < floored for b in boundaries_of(m)):
+        raise store.RewriteRefused("no boundary lies before the purge date")
+
+
 def purge_partitions(spark: SparkSession, path: str, purge_date: dt.datetime, requestor: str, approver: str,
                      as_of: dt.datetime, keep_years: int = 6) -> DataFrame:
     """Purge partitions older than `purge_date` (floored to its month) after guards.
@@ -251,23 +278,14 @@ def purge_partitions(spark: SparkSession, path: str, purge_date: dt.datetime, re
     hold no row before the floored date, and then the boundaries before it are removed.
     Every step is logged with the requestor, approver and runner.
     """
-    floored = dt.datetime(purge_date.year, purge_date.month, 1)
     op = "purge_partitions"
-    if store.latest_manifest(spark, path) is None:
-        raise store.RewriteRefused(f"no table at {path}")
-    limit = dt.datetime(as_of.year - keep_years, 1, 1)
-    if floored > limit:
-        raise store.RewriteRefused(f"purge date {floored:%Y-%m-%d} is later than {limit:%Y-%m-%d}")
+    floored = _purge_month(spark, path, purge_date, as_of, keep_years)
     m = store.begin(spark, path, op)
     try:
         store.log(spark, path, op, "request", f"purge_date={floored.isoformat()}", m.version, requestor, approver)
         bounds = boundaries_of(m)
         col = m.properties["column"]
-        first = read_files(spark, path, m, _files_of(m, {MIN_KEY})).count() if _files_of(m, {MIN_KEY}) else 0
-        if first:
-            raise store.RewriteRefused(f"partition 1 holds {first} rows")
-        if not any(b < floored for b in bounds):
-            raise store.RewriteRefused("no boundary lies before the purge date")
+        _refuse_purge(spark, path, m, floored)
         rows_before = store.read(spark, path).count()
         old = [(i + 2, b) for i, b in enumerate(bounds) if b < floored]
         files = _files_of(m, {key_of(b) for _, b in old})
@@ -291,6 +309,49 @@ def purge_partitions(spark: SparkSession, path: str, purge_date: dt.datetime, re
         store.finish(spark, path)
 
 
+def monthly_maintenance(spark: SparkSession, path: str, purge_date: dt.datetime, requestor: str, approver: str,
+                        as_of: dt.datetime, keep_years: int = 6) -> DataFrame:
+    """Monthly upkeep: add the next monthly boundary, purge before `purge_date`, and free the space.
+
+    All guards of `purge_partitions` come first; if one fails, the table stays as it is. The
+    new boundary and the purge become visible in one version, which also records the month
+    that it was purged to. So a run may stop anywhere: a repeat with the same date either
+    does all of it or only frees the space, and never adds a second boundary. Call it again
+    only when no run is at work on the table, since it gives up what a dead one left.
+    Returns the partition report; the operation log has a row per step.
+    """
+    op = "monthly_maintenance"
+    store.give_up_rewrite(spark, path)
+    try:
+        floored = _purge_month(spark, path, purge_date, as_of, keep_years)
+        m = store.manifest(spark, path)
+        if m.properties.get("purged_to") != floored.isoformat():
+            _refuse_purge(spark, path, m, floored)
+            _purge_and_extend(spark, path, floored, op, requestor, approver)
+    except store.RewriteRefused as reason:
+        store.log(spark, path, op, "refused", str(reason), requestor=requestor, approver=approver)
+        return table_report(spark, path)
+    store.free_space(spark, path)
+    return table_report(spark, path)
+
+
+def _purge_and_extend(spark: SparkSession, path: str, floored: dt.datetime, op: str, requestor: str, approver: str) -> None:
+    m = store.begin(spark, path, op)
+    try:
+        bounds = boundaries_of(m)
+        added = max(bounds) + relativedelta(months=1)
+        kept = [b for b in bounds if b >= floored] + [added]
+        purged = _files_of(m, {key_of(b) for b in bounds if b < floored})
+        rows = read_files(spark, path, m, purged).count() if purged else 0
+        old, new = _moved(spark, path, m, {key_of(max(bounds))} if max(bounds) >= floored else set(), kept, op)
+        props = _props(m.properties["column"], kept, m.properties["side"]) | {"purged_to": floored.isoformat()}
+        m = store.replace_files(spark, path, m, purged + old, new, props)
+        store.log_steps(spark, path, op, [("add boundary", added.isoformat()), ("purge", f"before={floored.isoformat()} rows={rows}"),
+                                          ("remove boundaries", f"removed={len(bounds) + 1 - len(kept)}")], m.version, requestor, approver)
+    finally:
+        store.finish(spark, path)
+
+
 def _invoice_table(spark: SparkSession, root: str) -> str:
     path = new_work_dir(spark, "invoices_partitioned")
     create_partitioned(read_table(spark, root, "invoices"), path, "invoice_date", INVOICE_BOUNDARIES)
@@ -332,6 +393,12 @@ def purge_partitions_job(spark: SparkSession, root: str) -> DataFrame:
     return purge_partitions(spark, path, dt.datetime(2016, 4, 20), "ops_a", "ops_b", dt.datetime(2024, 4, 1))
 
 
+def monthly_partition_maintenance_job(spark: SparkSession, root: str) -> DataFrame:
+    """The invoices' partitions after one monthly upkeep."""
+    path = _invoice_table(spark, root)
+    return monthly_maintenance(spark, path, dt.datetime(2016, 4, 20), "ops_a", "ops_b", dt.datetime(2024, 4, 1))
+
+
 # Reference SQL (DuckDB): partition number and lower boundary of every invoice.
 RANGE_PARTITION_INVOICES_SQL = """
 WITH b AS (SELECT unnest(generate_series(TIMESTAMP '2015-09-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS lo)
@@ -341,13 +408,13 @@ SELECT i.invoice_id, i.invoice_date,
 FROM invoices i
 """
 
-def report_sql(last: str = "2024-12-01", without: str | None = None) -> str:
+def report_sql(last: str = "2024-12-01", without: str | None = None, first: str = "2015-09-01") -> str:
     """Reference SQL (DuckDB): partition report of the invoices under monthly
-    boundaries from 2015-09-01 to `last`, optionally without one boundary."""
+    boundaries from `first` to `last`, optionally without one boundary."""
     drop = f"WHERE lo <> TIMESTAMP '{without}'" if without else ""
     return f"""
 WITH b AS (SELECT lo, row_number() OVER (ORDER BY lo) AS n FROM (
-  SELECT unnest(generate_series(TIMESTAMP '2015-09-01', TIMESTAMP '{last}', INTERVAL 1 MONTH)) AS lo) {drop}),
+  SELECT unnest(generate_series(TIMESTAMP '{first}', TIMESTAMP '{last}', INTERVAL 1 MONTH)) AS lo) {drop}),
 p AS (
   SELECT 1 AS partition_number, NULL::TIMESTAMP AS lower_boundary, (SELECT min(lo) FROM b) AS upper_boundary
   UNION ALL SELECT b.n + 1, b.lo, (SELECT min(c.lo) FROM b c WHERE c.lo > b.lo) FROM b
@@ -364,6 +431,8 @@ FROM p LEFT JOIN c ON c.pn = p.partition_number
 
 PARTITION_REPORT_SQL = report_sql()
 SPLIT_PARTITION_SQL = report_sql(last="2025-01-01")
+MONTHLY_PARTITION_MAINTENANCE_SQL = report_sql(last="2025-01-01", first="2016-04-01").replace(
+    "FROM invoices i GROUP", "FROM invoices i WHERE i.invoice_date >= TIMESTAMP '2016-04-01' GROUP")
 MERGE_PARTITIONS_SQL = report_sql(without="2020-01-01")
 
 # Reference SQL (DuckDB): partitions moved out before 2017-01-01.

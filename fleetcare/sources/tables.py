@@ -82,6 +82,44 @@ SCHEMAS: dict[str, str] = {
         "invoice_data STRING, customer_id BIGINT, amount DOUBLE, status STRING, "
         "updated_at TIMESTAMP_NTZ"
     ),
+    "agent_jobs": (
+        "job_id BIGINT, server_id BIGINT, name STRING, description STRING, enabled BOOLEAN, "
+        "runs ARRAY<STRUCT<activity_id: BIGINT, run_requested_date: TIMESTAMP_NTZ, start_execution_date: TIMESTAMP_NTZ, "
+        "stop_execution_date: TIMESTAMP_NTZ, next_scheduled_run_date: TIMESTAMP_NTZ>>"
+    ),
+    "principals": (
+        "principal_id BIGINT, server_id BIGINT, database_id INT, name STRING, type STRING, is_policy_checked BOOLEAN, "
+        "modify_date TIMESTAMP_NTZ, role_principal_ids ARRAY<BIGINT>, "
+        "permissions ARRAY<STRUCT<permission_id: BIGINT, class_desc: STRING, major_id: BIGINT, permission_name: STRING, "
+        "state_desc: STRING, grantor_principal_id: BIGINT>>"
+    ),
+    "table_reports": (
+        "server_id BIGINT, database_id INT, object_id BIGINT, object_name STRING, is_ms_shipped BOOLEAN, "
+        "statistics ARRAY<STRUCT<stats_id: INT, rows: BIGINT, modification_counter: BIGINT, last_updated: TIMESTAMP_NTZ>>, "
+        "foreign_key_columns ARRAY<STRUCT<fk_id: BIGINT, fk_name: STRING, referenced_object_id: BIGINT, "
+        "constraint_column_id: INT, column_name: STRING>>, "
+        "missing_indexes ARRAY<STRUCT<index_handle: BIGINT, statement: STRING, equality_columns: STRING, "
+        "inequality_columns: STRING, included_columns: STRING, avg_total_user_cost: DOUBLE, avg_user_impact: DOUBLE, "
+        "user_seeks: BIGINT, user_scans: BIGINT, last_user_seek: TIMESTAMP_NTZ>>, "
+        "allocation_units ARRAY<STRUCT<allocation_unit_id: BIGINT, index_id: INT, index_name: STRING, index_type: INT, "
+        "filegroup_name: STRING, row_count: BIGINT, total_pages: BIGINT>>, index_usage ARRAY<STRUCT<index_id: INT, "
+        + ", ".join(f"{who}_{kind}s: BIGINT, last_{who}_{kind}: TIMESTAMP_NTZ"
+                    for who in ("user", "system") for kind in ("seek", "scan", "lookup", "update")) + ">>"
+    ),
+    "server_exports": (
+        "server_id BIGINT, "
+        "cpu_records ARRAY<STRUCT<record_id: BIGINT, captured_at: TIMESTAMP_NTZ, timestamp_ms: BIGINT, ms_ticks: BIGINT, "
+        "system_idle: INT, process_utilization: INT>>, "
+        "buffer_pages ARRAY<STRUCT<database_id: INT, page_id: BIGINT, free_space_in_bytes: INT>>, "
+        "etl_folders ARRAY<STRUCT<folder_id: BIGINT, name: STRING>>, "
+        "etl_projects ARRAY<STRUCT<project_id: BIGINT, folder_id: BIGINT, name: STRING, created_time: TIMESTAMP_NTZ, "
+        "last_deployed_time: TIMESTAMP_NTZ>>, "
+        "etl_environments ARRAY<STRUCT<variable_id: BIGINT, environment_id: BIGINT, environment_name: STRING, "
+        "variable_name: STRING, value: STRING>>, "
+        "etl_references ARRAY<STRUCT<reference_id: BIGINT, project_id: BIGINT, environment_name: STRING>>, "
+        "etl_parameters ARRAY<STRUCT<parameter_id: BIGINT, project_id: BIGINT, object_name: STRING, parameter_name: STRING, "
+        "design_default_value: STRING, default_value: STRING>>"
+    ),
 }
 
 
@@ -106,4 +144,4 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_items(spark: SparkSession, root: str, name: str, items: str, keys: list[str]) -> DataFrame:
     """The elements of list column `items` of one exported table, a row each, with the `keys` of their row."""
-    return spark.read.parquet(table_path(root, name)).selectExpr(*keys, f"inline({items})")
+    return read_table(spark, root, name).selectExpr(*keys, f"inline({items})")

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcare.plans import store
 from fleetcare.session import new_work_dir
-from fleetcare.streaming.common import KeyedSnapshotSink, export_glob, export_stream, run_available
+from fleetcare.streaming.common import append, export_glob, export_stream, run_to_end, timed, wall_clock
 
 # Error numbers with a rule of their own; they win over the severity rules.
 ERROR_RULES = (823, 824, 825)
 # Severities with a rule each.
 SEVERITY_RULES = tuple(range(16, 26))
-GROUP = ["server_id", "rule"]
-FIRING_COLS = ["server_id", "rule", "fired_at", "event_id", "message_id", "severity"]
+FIRINGS = "server_id BIGINT, rule STRING, fired_us BIGINT, event_id BIGINT, message_id INT, severity INT, message STRING"
+FIRING_LOG = "server_id BIGINT, rule STRING, fired_at TIMESTAMP_NTZ, event_id BIGINT, message_id INT, severity INT, message STRING"
+FIRING_COLS = ["server_id", "rule", "fired_at", "event_id", "message_id", "severity", "message"]
+# The last firing, and the events that late ones may still come before.
+STATE = "last BIGINT, us ARRAY<BIGINT>, ids ARRAY<BIGINT>, numbers ARRAY<INT>, severities ARRAY<INT>, messages ARRAY<STRING>"
 
 
 def rule_of() -> Column:
@@ -23,218 +27,55 @@ def rule_of() -> Column:
         F.col("severity").isin(list(SEVERITY_RULES)), F.concat(F.lit("Severity "), F.col("severity")))
 
 
-def routed(errors: DataFrame) -> DataFrame:
-    """Distinct events (by id) with the rule they match; unmatched events dropped."""
-    return errors.dropDuplicates(["event_id"]).withColumn("rule", rule_of()).filter(F.col("rule").isNotNull())
-
-
-EVENT_COLS = ["t", "event_id", "ts", "message_id", "severity"]
-
-
-def _bucket_table(e: DataFrame) -> DataFrame:
-    """One row per (server, rule, time bucket) holding events: the bucket's
-    first and last event times and the last event time of the previous
-    non-empty bucket. Rows per group are the group's non-empty buckets, so the
-    window over them stays small however hot the group is."""
-    wb = Window.partitionBy(*GROUP).orderBy("bk")
-    return e.groupBy(*GROUP, "bk").agg(
-        F.max("t").alias("last_t"), F.min(F.struct("t", "event_id")).alias("first_ev"),
-    ).withColumn("prev_last_t", F.lag("last_t").over(wb))
-
-
-def _bursts(e: DataFrame, cool: int, bucket_us: int) -> DataFrame:
-    """Each event with `burst`, the time of the first event of its burst, and
-    `is_start`, true for that first event.
-
-    A burst starts at a group's first event and at every event at least the
-    cooldown after the one before it. Windows run per (server, rule, time
-    bucket); the previous event of a bucket's first event, and the latest burst
-    start before a bucket, come from the small per-bucket table, so no task
-    holds a whole group."""
-    w = Window.partitionBy(*GROUP, "bk").orderBy("t", "event_id")
-    buckets = _bucket_table(e)
-    prev = F.coalesce(F.lag("t").over(w), F.col("prev_last_t"))
-    marked = e.join(buckets.select(*GROUP, "bk", "prev_last_t"), [*GROUP, "bk"]).withColumn(
-        "start_t", F.when(prev.isNull() | (F.col("t") - prev >= cool), F.col("t"))).drop("prev_last_t")
-    # The latest burst start of every earlier bucket, carried into the next one.
-    wb = Window.partitionBy(*GROUP).orderBy("bk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = marked.groupBy(*GROUP, "bk").agg(F.max("start_t").alias("bucket_start")).withColumn(
-        "carried", F.max("bucket_start").over(wb)).select(*GROUP, "bk", "carried")
-    running = F.max("start_t").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return marked.join(carry, [*GROUP, "bk"]).withColumn(
-        "burst", F.coalesce(running, F.col("carried"))).withColumn(
-        "is_start", F.col("start_t").isNotNull()).drop("start_t", "carried")
-
-
-def _fold_bursts(e: DataFrame, cool: int) -> DataFrame:
-    """Firings of bursts small enough to fold in one task: the sorted events of
-    each burst are folded in time order with one `aggregate`."""
-    folded = e.groupBy(*GROUP, "burst").agg(
-        F.array_sort(F.collect_list(F.struct(*EVENT_COLS))).alias("evs")
-    ).select(*GROUP, F.aggregate(
-        "evs",
-        F.struct(F.lit(None).cast("bigint").alias("last"), F.array().cast(
-            "array<struct<t:bigint,event_id:bigint,ts:timestamp_ntz,message_id:int,severity:int>>").alias("fired")),
-        lambda acc, x: F.when(
-            acc["last"].isNull() | (x["t"] - acc["last"] >= cool),
-            F.struct(x["t"].alias("last"), F.array_append(acc["fired"], x).alias("fired")),
-        ).otherwise(acc),
-    )["fired"].alias("fired"))
-    return folded.select(*GROUP, F.explode("fired").alias("f")).select(*GROUP, "f.*")
-
-
-def _next_after_cooldown(e: DataFrame, cool: int, bucket_us: int) -> DataFrame:
-    """(event_id, to): for each event, the first event of its burst at least the
-    cooldown later (by time, then id), where there is one.
-
-    An as-of lookup without a range join: probe rows at t + cooldown are sorted
-    with the events of their time bucket, and a running `last` in descending
-    order gives the nearest event at or after each probe. A probe with no such
-    event in its bucket takes the first event of the next non-empty bucket."""
-    data = e.select(*GROUP, "bk", "t", F.lit(1).alias("kind"), "event_id", F.lit(None).cast("bigint").alias("src"),
-                    F.struct("t", "event_id", "burst").alias("ev"))
-    probes = e.select(*GROUP, F.floor((F.col("t") + cool) / bucket_us).cast("bigint").alias("bk"),
-                      (F.col("t") + cool).alias("t"), F.lit(0).alias("kind"),
-                      F.lit(None).cast("bigint").alias("event_id"), F.col("event_id").alias("src"),
-                      F.lit(None).cast("struct<t:bigint,event_id:bigint,burst:bigint>").alias("ev"))
-    w = Window.partitionBy(*GROUP, "bk").orderBy(F.desc("t"), F.desc("kind"), F.desc("event_id")).rowsBetween(
-        Window.unboundedPreceding, 0)
-    found = data.unionByName(probes).withColumn("nx", F.last("ev", ignorenulls=True).over(w)).filter(
-        F.col("kind") == 0).select(*GROUP, F.col("bk").alias("probe_bk"), F.col("src").alias("event_id"), "nx")
-    wb = Window.partitionBy(*GROUP).orderBy("bk")
-    nexts = e.groupBy(*GROUP, "bk").agg(F.min(F.struct("t", "event_id", "burst")).alias("first_ev")).withColumn(
-        "next_first", F.lead("first_ev").over(wb)).select(*GROUP, "bk", "next_first")
-    own = e.select("event_id", "burst", F.col("bk").alias("own_bk"))
-    at_probe = nexts.select(*GROUP, F.col("bk").alias("probe_bk"), F.col("next_first").alias("after_probe"),
-                            F.lit(True).alias("probe_held"))
-    at_own = nexts.select(*GROUP, F.col("bk").alias("own_bk"), F.col("next_first").alias("after_own"))
-    # A probe bucket that holds events is in the table, and the wanted event is
-    # the first of the next bucket after it. One that holds none is the bucket
-    # right after the event's own, so the next bucket after the event's own is wanted.
-    linked = found.join(own, "event_id").join(at_probe, [*GROUP, "probe_bk"], "left").join(
-        at_own, [*GROUP, "own_bk"], "left").withColumn(
-        "to_ev", F.coalesce("nx", F.when(F.col("probe_held"), F.col("after_probe")).otherwise(F.col("after_own"))))
-    return linked.filter(F.col("to_ev.burst") == F.col("burst")).select("event_id", F.col("to_ev.event_id").alias("to"))
-
-
-def _chain_firings(e: DataFrame, cool: int, bucket_us: int) -> DataFrame:
-    """Firings of bursts too large to fold in one task, by pointer doubling.
-
-    The first event of a burst fires, and every firing's successor is the
-    first event at least the cooldown after it: the firings are the chain of
-    `next` pointers from the burst's first event. Jump tables of 2^k steps are
-    built by joining the pointers with themselves on event id, and the chain is
-    then marked from the largest jump down, doubling the marked set each round.
-    Every shuffle is keyed by event id, so a hot burst spreads over all tasks;
-    there are about log2(firings per burst) rounds, each cut from its lineage
-    with a checkpoint."""
-    jumps = [_next_after_cooldown(e, cool, bucket_us).checkpoint()]
-    while True:
-        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
-        nxt = a.join(b, F.col("a.to") == F.col("b.event_id")).select(
-            F.col("a.event_id").alias("event_id"), F.col("b.to").alias("to")).checkpoint()
-        if nxt.isEmpty():
-            break
-        jumps.append(nxt)
-    marked = e.filter("is_start").select("event_id").checkpoint()
-    for step in reversed(jumps):
-        marked = marked.unionByName(marked.join(step, "event_id").select(F.col("to").alias("event_id"))).checkpoint()
-    return e.join(marked, "event_id", "left_semi").select(*GROUP, *EVENT_COLS)
-
-
-def throttle(events: DataFrame, cooldown_s: int = 60, max_burst: int = 100_000, bucket_s: int = 3600) -> DataFrame:
-    """Firings of each (server, rule): the first event fires, and a later one
-    fires when it is at least `cooldown_s` after the last firing.
-
-    The cooldown runs from the last firing, not the last event, so it cannot be
-    a window or a lag. Events are cut into bursts at gaps of at least the
-    cooldown (the first event after such a gap always fires). A burst of at
-    most `max_burst` events is folded in one task; a larger one, such as a
-    server that keeps failing without pause, is walked by pointer doubling
-    across all tasks. Both give the same firings. Windows are partitioned by
-    time buckets of `bucket_s` seconds (at least the cooldown) as well as by
-    group, so a group holding a large share of the events is split.
-    """
-    if bucket_s < cooldown_s:
-        raise ValueError("bucket_s must be at least cooldown_s")
-    us = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
-    cool, bucket_us = cooldown_s * 1_000_000, bucket_s * 1_000_000
-    e = events.select(*GROUP, "ts", "event_id", "message_id", "severity", us.alias("t")).withColumn(
-        "bk", F.floor(F.col("t") / bucket_us).cast("bigint"))
-    bursts = _bursts(e, cool, bucket_us)
-    keys = [*GROUP, "burst"]
-
-    def large_keys(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).count().filter(F.col("count") > max_burst).select(*keys)
-
-    # A burst can only be large inside a group with that many events, which
-    # one partial aggregate shows; the burst sizes are counted only then.
-    if e.groupBy(*GROUP).count().filter(F.col("count") > max_burst).isEmpty():
-        return _firing_columns(_fold_bursts(bursts, cool))
-    # The burst table feeds several jobs from here on, so it is stored once.
-    bursts = bursts.checkpoint()
-    large = large_keys(bursts)
-    if large.isEmpty():
-        return _firing_columns(_fold_bursts(bursts, cool))
-    return _firing_columns(_fold_bursts(bursts.join(large, keys, "left_anti"), cool).unionByName(
-        _chain_firings(bursts.join(large, keys, "left_semi"), cool, bucket_us)))
-
-
-def _firing_columns(fired: DataFrame) -> DataFrame:
-    return fired.select(*GROUP, F.col("ts").alias("fired_at"), "event_id", "message_id", "severity")
-
-
-def throttled_alerts(errors: DataFrame, cooldown_s: int = 60) -> DataFrame:
-    """Batch form: all firings over the given error events."""
-    return throttle(routed(errors), cooldown_s)
-
-
-class ThrottleSink:
-    """Micro-batch step of the alert stream.
-
-    New distinct events are appended to a versioned event table (an event id
-    already stored is skipped, so a replayed batch adds nothing). The firings
-    of every (server, rule) the batch touched are then recomputed from the
-    stored events of those groups only, so events arriving out of order,
-    however late, still take their place in time order. Results go to a keyed
-    snapshot sink: the current firings of each group.
+def _fire(cooldown_us: int):
+    """State step per (server, rule): events wait until the watermark has passed them, then fire or not in order of time and id."""
+    import pandas as pd
+
+    columns = ["us", "event_id", "message_id", "severity", "message"]
+
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        last, *held = state.get if state.exists else (None, *[[]] * len(columns))
+        waiting = {event[1]: event for event in zip(*held)}
+        for frame in frames:
+            waiting.update((event[1], event) for event in frame[columns].itertuples(index=False, name=None))
+        watermark = state.getCurrentWatermarkMs() * 1000
+        fired = []
+        for event in sorted((e for e in waiting.values() if e[0] <= watermark), key=lambda e: e[:2]):
+            del waiting[event[1]]
+            if last is None or event[0] - last >= cooldown_us:
+                last = event[0]
+                fired.append((*key, *event))
+        state.update((last, *(map(list, zip(*waiting.values())) if waiting else [[]] * len(columns))))
+        if waiting:
+            state.setTimeoutTimestamp(max(min(e[0] for e in waiting.values()) // 1000, watermark // 1000 + 1))
+        yield pd.DataFrame(fired, columns=["server_id", "rule", "fired_us", *columns[1:]])
+
+    return step
+
+
+def throttled_alerts(errors: DataFrame, clock: str, cooldown_s: int = 60, lateness: str = "2 days") -> DataFrame:
+    """Firings of a stream of error events: `FIRING_COLS`, each one final when it comes.
+
+    Per server and rule, the first event fires, and a later one fires when it is at least
+    `cooldown_s` after the last firing. Events may come in any order and repeatedly within
+    `lateness`. They are judged once the watermark has passed them, so a firing is never
+    withdrawn; later ones are left out. The state of a rule holds its last firing and the
+    events of the allowed lateness, however long the stream runs. `clock` is a folder of
+    times that moves quiet streams on, see `timed`.
     """
-
-    def __init__(self, path: str, cooldown_s: int = 60):
-        self.events = f"{path}/events"
-        self.firings = KeyedSnapshotSink(f"{path}/firings", GROUP)
-        self.cooldown_s = cooldown_s
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = routed(batch).persist()
-        try:
-            m = store.latest_manifest(spark, self.events)
-            if m is None:
-                store.create(fresh, self.events)
-            else:
-                new = fresh.join(store.read(spark, self.events).select("event_id"), "event_id", "left_anti")
-                store.replace_files(spark, self.events, m, [], store.write_files(new, self.events))
-            touched = fresh.select(*GROUP).distinct()
-            stored = store.read(spark, self.events).join(touched, GROUP, "left_semi")
-            fired = throttle(stored, self.cooldown_s).groupBy(*GROUP).agg(
-                F.collect_list(F.struct(*FIRING_COLS[2:])).alias("firings"))
-            self.firings(touched.join(fired, GROUP, "left"), batch_id)
-        finally:
-            fresh.unpersist()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        current = self.firings.read(spark, [*GROUP, "firings"])
-        return current.select(*GROUP, F.explode("firings").alias("f")).select(*GROUP, "f.*")
+    routed = timed(errors, "ts", clock, lateness).withColumn("rule", rule_of()).where("rule IS NOT NULL OR event_ts IS NULL")
+    events = routed.select("server_id", "rule", F.unix_micros("event_ts").alias("us"), "event_id", "message_id", "severity", "message", "event_ts")
+    fired = events.groupBy("server_id", "rule").applyInPandasWithState(
+        _fire(cooldown_s * 1_000_000), FIRINGS, STATE, "append", "EventTimeTimeout")
+    return fired.withColumn("fired_at", wall_clock(F.timestamp_micros("fired_us"))).select(*FIRING_COLS)
 
 
 def throttled_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every firing over the exported error events."""
     work = new_work_dir(spark, "throttled_alerts")
-    sink = ThrottleSink(f"{work}/sink")
-    q = export_stream(spark, export_glob(root, "error_events"), "error_events").writeStream.foreachBatch(sink).option(
-        "checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
-    run_available(q)
-    return sink.read(spark)
+    errors = export_stream(spark, export_glob(root, "error_events"), "error_events")
+    run_to_end(lambda: append(throttled_alerts(errors, f"{work}/clock"), work), spark, f"{work}/clock")
+    return spark.read.parquet(f"{work}/log").drop("message")
 
 
 # Reference SQL (DuckDB): firings by a recursive walk over each rule's events.

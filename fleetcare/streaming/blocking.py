@@ -2,68 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcare.session import new_work_dir
-from fleetcare.streaming.common import export_glob, export_stream
-from fleetcare.streaming.counts import run_keyed
+from fleetcare.streaming.common import append, export_glob, export_stream, run_to_end, timed, wall_clock
+
+ALERTS = "server_id BIGINT, first_sample_seq BIGINT, last_sample_seq BIGINT, alert_us BIGINT"
+ALERT_LOG = "server_id BIGINT, first_sample_seq BIGINT, last_sample_seq BIGINT, alert_time TIMESTAMP_NTZ"
+ALERT_COLS = ["server_id", "first_sample_seq", "last_sample_seq", "alert_time"]
+# The samples that still count: number, whether it shows blocking, whether on a secondary replica, and its latest time.
+STATE = "newest BIGINT, seqs ARRAY<BIGINT>, blocked ARRAY<BOOLEAN>, secondary ARRAY<BOOLEAN>, us ARRAY<BIGINT>, judged ARRAY<BOOLEAN>"
+
+
+def _watch(samples: int, overlap_us: int):
+    """State step per server: samples that the watermark has passed are final, and runs of final blocked ones alert once."""
+    import pandas as pd
 
-RUN_KEY = ["server_id", "run_start"]
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        newest, *held = state.get if state.exists else (-1, *[[]] * 5)
+        seen = {s: list(values) for s, *values in zip(*held)}
+        for frame in frames:
+            per_sample = frame.groupby("sample_seq").agg({"blocked": "max", "secondary": "max", "us": "max"})
+            for s, blocked, secondary, us in per_sample.itertuples(name=None):
+                b, x, t, _ = seen.get(s, (False, False, us, False))
+                seen[s] = [b or bool(blocked), x or bool(secondary), max(t, us), False]
+        watermark = state.getCurrentWatermarkMs() * 1000
+        final = [s for s, v in seen.items() if not v[3] and v[2] <= watermark]
+        for s in final:
+            seen[s][3] = True
+        newest = max([newest, *final])
+        counts = {s for s, v in seen.items() if v[3] and v[0] and not v[1]}
+        starts = sorted({start for s in final for start in range(s - samples + 1, s + 1) if counts.issuperset(range(start, start + samples))})
+        alerts = [(key[0], start, start + samples - 1, seen[start + samples - 1][2]) for start in starts]
+        seen = {s: v for s, v in seen.items() if not v[3] or s in counts and (s > newest - samples or v[2] > watermark - overlap_us)}
+        waiting = [v[2] for v in seen.values() if not v[3]]
+        state.update((newest, list(seen), *(map(list, zip(*seen.values())) if seen else [[]] * 4)))
+        if waiting:
+            state.setTimeoutTimestamp(max(min(waiting) // 1000, watermark // 1000 + 1))
+        yield pd.DataFrame(alerts, columns=["server_id", "first_sample_seq", "last_sample_seq", "alert_us"])
 
+    return step
+
+
+def sustained_blocking(requests: DataFrame, clock: str, samples: int = 4, lateness: str = "2 days", overlap_s: int = 86_400) -> DataFrame:
+    """Alerts of a stream of request samples: `ALERT_COLS`, each one final when it comes.
 
-def blocking_runs(requests: DataFrame, samples: int = 4) -> DataFrame:
-    """Per server and run of `samples` consecutive sample numbers starting at
-    `run_start`: how many samples of the run hold a blocked request, how many
-    rows come from a secondary replica, and the latest capture time of the
-    run's last sample.
+    An alert says that `samples` samples with consecutive numbers each show a blocked
+    request and none comes from a secondary replica; five in a row give two alerts. Rows
+    may come in any order within `lateness`. A sample is final once the watermark has passed
+    it, so alerts are never withdrawn; later rows are left out.
 
-    Each row is counted towards the runs it can belong to (at most `samples`),
-    so a run is judged by a keyed aggregate rather than by ordering samples;
-    a blocked row filter is not applied first, so healthy samples are seen.
+    The state of a server holds samples that are not final, its newest ones, which the next
+    sampling may continue after any pause, and blocked ones of the last `overlap_s` seconds,
+    as samplings that overlap in time may fill a gap in the numbers. `clock` is a folder of
+    times that moves quiet streams on, see `timed`.
     """
-    blocked = F.col("blocking_session_id") != 0
-    secondary = F.coalesce(F.col("replica_role") == 2, F.lit(False))
-    rows = requests.select(
-        "server_id", "sample_seq", "captured_at", blocked.alias("blocked"), secondary.alias("secondary"),
-        F.explode(F.sequence(F.col("sample_seq") - (samples - 1), F.col("sample_seq"))).alias("run_start"),
-    )
-    return rows.groupBy(*RUN_KEY).agg(
-        F.size(F.collect_set(F.when(F.col("blocked"), F.col("sample_seq")))).alias("blocked_samples"),
-        F.count_if("secondary").alias("secondary_rows"),
-        F.max(F.when(F.col("sample_seq") == F.col("run_start") + (samples - 1), F.col("captured_at"))).alias("alert_time"),
-    )
-
-
-def alerts_from_runs(runs: DataFrame, samples: int = 4) -> DataFrame:
-    """Alert rows for runs whose every sample is blocked on a primary (or
-    non-replicated) server. Five blocked samples in a row give two alerts."""
-    return runs.filter((F.col("blocked_samples") == samples) & (F.col("secondary_rows") == 0)).select(
-        "server_id", F.col("run_start").alias("first_sample_seq"),
-        (F.col("run_start") + (samples - 1)).alias("last_sample_seq"), "alert_time",
-    )
-
-
-def sustained_blocking(requests: DataFrame, samples: int = 4) -> DataFrame:
-    """Batch form: every alert the stream would raise over the same rows."""
-    return alerts_from_runs(blocking_runs(requests, samples), samples)
-
-
-def alert_message(alerts: DataFrame) -> DataFrame:
-    """Subject and body of each alert, ready for a notification service."""
-    return alerts.withColumn(
-        "subject", F.format_string("Sustained blocking on server %d", F.col("server_id"))
-    ).withColumn(
-        "body", F.format_string("Samples %d to %d each showed a blocked request; last at %s.",
-                                F.col("first_sample_seq"), F.col("last_sample_seq"), F.col("alert_time").cast("string"))
-    )
+    rows = timed(requests, "captured_at", clock, lateness).select(
+        "server_id", "sample_seq", (F.col("blocking_session_id") != 0).alias("blocked"),
+        F.coalesce(F.col("replica_role") == 2, F.lit(False)).alias("secondary"), F.unix_micros("event_ts").alias("us"), "event_ts")
+    alerts = rows.where("server_id IS NOT NULL OR event_ts IS NULL").groupBy("server_id").applyInPandasWithState(
+        _watch(samples, overlap_s * 1_000_000), ALERTS, STATE, "append", "EventTimeTimeout")
+    return alerts.withColumn("alert_time", wall_clock(F.timestamp_micros("alert_us"))).select(*ALERT_COLS)
 
 
 def sustained_blocking_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert over the exported request samples."""
     work = new_work_dir(spark, "sustained_blocking")
-    runs = blocking_runs(export_stream(spark, export_glob(root, "request_samples"), "request_samples"))
-    cols = [*RUN_KEY, "blocked_samples", "secondary_rows", "alert_time"]
-    return alerts_from_runs(run_keyed(runs, work, RUN_KEY).read(spark, cols))
+    requests = export_stream(spark, export_glob(root, "request_samples"), "request_samples")
+    run_to_end(lambda: append(sustained_blocking(requests, f"{work}/clock"), work), spark, f"{work}/clock")
+    return spark.read.parquet(f"{work}/log")
 
 
 # Reference SQL (DuckDB): runs of four blocked primary samples.
@@ -80,92 +90,3 @@ JOIN k c ON c.server_id = a.server_id AND c.sample_seq = a.sample_seq + 2
 JOIN k d ON d.server_id = a.server_id AND d.sample_seq = a.sample_seq + 3
 WHERE a.blocked AND b.blocked AND c.blocked AND d.blocked
 """
-
-
-ALERT_SCHEMA = "server_id BIGINT, first_sample_seq BIGINT, last_sample_seq BIGINT, alert_us BIGINT"
-RUN_STATE_SCHEMA = ("seqs ARRAY<BIGINT>, blocked ARRAY<BOOLEAN>, secondary ARRAY<BOOLEAN>, last_us ARRAY<BIGINT>, "
-                    "final ARRAY<BOOLEAN>")
-
-
-def _run_step(samples: int, horizon_us: int):
-    """State step per server: fold sample flags, finalize samples the
-    watermark has passed, and alert once for each run whose samples are all
-    final and blocked. A final sample leaves the state once it is older than
-    the horizon behind the watermark, so state stays small however long the
-    stream runs. Sample numbers are not assumed to follow capture time:
-    overlapping sampling runs interleave."""
-    import pandas as pd
-
-    def step(key, frames, state):
-        server_id = int(key[0])
-        cur: dict[int, list] = {}
-        if state.exists:
-            seqs, bl, sec, last, fin = state.get
-            cur = {int(s): [bool(b), bool(x), int(t), bool(f)] for s, b, x, t, f in zip(seqs, bl, sec, last, fin)}
-        for pdf in frames:
-            g = pdf.groupby("sample_seq").agg(b=("blocked", "max"), x=("secondary", "max"), t=("t_us", "max"))
-            for s, r in g.iterrows():
-                s = int(s)
-                if s in cur:
-                    if cur[s][3]:
-                        continue
-                    cur[s] = [cur[s][0] or bool(r.b), cur[s][1] or bool(r.x), max(cur[s][2], int(r.t)), False]
-                else:
-                    cur[s] = [bool(r.b), bool(r.x), int(r.t), False]
-        wm = state.getCurrentWatermarkMs() * 1000
-        newly = [s for s, v in cur.items() if not v[3] and v[2] < wm]
-        for s in newly:
-            cur[s][3] = True
-        out, seen = [], set()
-        for s in newly:
-            for start in range(s - samples + 1, s + 1):
-                run = [cur.get(start + i) for i in range(samples)]
-                if start in seen or any(v is None or not v[3] for v in run):
-                    continue
-                seen.add(start)
-                if all(v[0] and not v[1] for v in run):
-                    out.append((server_id, start, start + samples - 1, run[-1][2]))
-        pending = [s for s, v in cur.items() if not v[3]]
-        # A final sample may still complete a run whose other samples are not
-        # final yet, so it stays until it lies a horizon behind the watermark.
-        cur = {s: v for s, v in cur.items() if not (v[3] and v[2] < wm - horizon_us)}
-        if cur:
-            ordered = sorted(cur)
-            state.update((ordered, [cur[s][0] for s in ordered], [cur[s][1] for s in ordered],
-                          [cur[s][2] for s in ordered], [cur[s][3] for s in ordered]))
-            if pending:
-                # Wake when the watermark passes the oldest unfinished sample,
-                # so samples become final even if the server sends no more rows.
-                state.setTimeoutTimestamp(min(cur[s][2] for s in pending) // 1000 + 1)
-        else:
-            state.remove()
-        yield pd.DataFrame(out, columns=["server_id", "first_sample_seq", "last_sample_seq", "alert_us"])
-
-    return step
-
-
-def sustained_blocking_stream(requests: DataFrame, samples: int = 4, lateness: str = "2 minutes",
-                              horizon_s: int = 3600) -> DataFrame:
-    """Alert rows from a request stream with state bounded by a watermark.
-
-    Rows are grouped per server; a sample becomes final once the watermark
-    (`lateness` behind the newest capture time) passes its capture time, and a
-    run is judged once, when all its samples are final. Each server's state
-    keeps only unfinished samples and final ones at most `horizon_s` seconds
-    behind the watermark, so a run whose samples lie further apart in time is
-    not found; consecutive samples are seconds apart. Rows later than
-    `lateness` are not counted. Emits in append mode.
-    """
-    from fleetcare.streaming.common import event_time, wall_clock
-
-    rows = requests.select(
-        "server_id", "sample_seq",
-        (F.col("blocking_session_id") != 0).alias("blocked"),
-        F.coalesce(F.col("replica_role") == 2, F.lit(False)).alias("secondary"),
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', captured_at)").alias("t_us"),
-        event_time("captured_at").alias("event_ts"),
-    ).withWatermark("event_ts", lateness)
-    alerts = rows.groupBy("server_id").applyInPandasWithState(
-        _run_step(samples, horizon_s * 1_000_000), ALERT_SCHEMA, RUN_STATE_SCHEMA, "append", "EventTimeTimeout")
-    return alerts.select("server_id", "first_sample_seq", "last_sample_seq",
-                         wall_clock(F.timestamp_micros("alert_us")).alias("alert_time"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,40 @@ def export_glob(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.[p]arquet"
 
 
+def timed(rows: DataFrame, col: str, clock: str, lateness: str) -> DataFrame:
+    """A stream with its event time as `event_ts`, and a watermark that also follows the times in folder `clock`.
+
+    The clock tells a quiet stream how late it is: `tick` adds a time, which moves the
+    watermark on. Its rows have NULL in every column but `event_ts`, so a state step must
+    pass over NULL keys.
+    """
+    spark = rows.sparkSession
+    spark.range(0).selectExpr("CAST(NULL AS TIMESTAMP) AS event_ts").write.mode("append").parquet(clock)
+    ticks = spark.readStream.schema("event_ts TIMESTAMP").parquet(clock)
+    stream = rows.withColumn("event_ts", event_time(col))
+    return stream.unionByName(ticks, allowMissingColumns=True).withWatermark("event_ts", lateness)
+
+
+def tick(spark: SparkSession, clock: str, time: str) -> None:
+    """Tell the streams that follow `clock` that it is `time` (UTC)."""
+    spark.range(1).select(F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, TIMESTAMP_NTZ'{time}')")).alias("event_ts")
+                          ).write.mode("append").parquet(clock)
+
+
+def run_to_end(start: Callable[[], StreamingQuery], spark: SparkSession, *clocks: str) -> None:
+    """Run a bounded stream to its very end.
+
+    `start` starts the query on what is available. A first run leaves the newest rows in
+    the state, as later ones might still change their result. Then the clocks are set far
+    ahead, and another run judges these too; no row can follow.
+    """
+    run_available(start())
+    for _ in range(2):  # the watermark of one micro-batch holds in the next
+        for clock in clocks:
+            tick(spark, clock, "9000-01-01")
+        run_available(start())
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a stream started with an available-now trigger to finish."""
     query.awaitTermination()
@@ -46,6 +81,11 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def append(rows: DataFrame, path: str) -> StreamingQuery:
+    """Append a stream's new rows to the log at `path/log`, each once, also across restarts."""
+    return rows.writeStream.option("checkpointLocation", f"{path}/checkpoint").trigger(availableNow=True).start(f"{path}/log")
+
+
 class KeyedSnapshotSink:
     """Sink for update-mode aggregates: the current value of each key.
 

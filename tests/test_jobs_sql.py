@@ -23,6 +23,7 @@ CASES = [
     (partitions.merge_partitions_job, partitions.MERGE_PARTITIONS_SQL),
     (partitions.switch_out_partitions_job, partitions.SWITCH_OUT_PARTITIONS_SQL),
     (partitions.purge_partitions_job, partitions.PURGE_PARTITIONS_SQL),
+    (partitions.monthly_partition_maintenance_job, partitions.MONTHLY_PARTITION_MAINTENANCE_SQL),
     (deletes.batch_delete_invoices_job, deletes.BATCH_DELETE_INVOICES_SQL),
     (deletes.cascade_delete_job, deletes.CASCADE_DELETE_SQL),
     (deletes.expire_error_events_job, deletes.EXPIRE_ERROR_EVENTS_SQL),

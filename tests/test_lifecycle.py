@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fleetcare.operators import quality
 from fleetcare.plans import deletes, layout, partitions, store
-from fleetcare.plans import files as cf
 from fleetcare.plans.rewrite import read_files
 
 D = dt.datetime
@@ -156,10 +155,10 @@ def test_compact_refusals_and_steps(spark):
     path = deletes.import_table(spark.createDataFrame(data, SCHEMA).repartition(10), "cp")
     with pytest.raises(store.RewriteRefused):
         layout.compact_table(spark, path, target_files=50)
-    cf.write_json(spark, f"{path}/_rewrite.json", {"operation": "test"})
+    store.begin(spark, path, "test")
     with pytest.raises(store.RewriteRefused):
         layout.compact_table(spark, path, target_files=2)
-    cf.remove_own(spark, f"{path}/_rewrite.json")
+    store.finish(spark, path)
     counts = layout.compact_table(spark, path, target_files=3)
     assert counts and counts[-1] == 3
     assert multiset(store.read(spark, path)) == sorted(data)

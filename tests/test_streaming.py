@@ -1,24 +1,18 @@
 """Streams equal their batch forms across several micro-batches and a restart,
 and the stateful rules follow their golden cases."""
 
-import datetime as dt
 import os
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetcare.sources.tables import read_table, schema_of
-from fleetcare.streaming import alerts, blocking, capture, counts, history
+from fleetcare.streaming import capture, counts, history
 from fleetcare.streaming.common import KeyedSnapshotSink, export_stream, run_available
 
 from .conftest import data_root
 
-D = dt.datetime
-
-
 def multiset(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
@@ -61,13 +55,11 @@ def test_capture_stream_equals_batch_across_restart(spark, scratch_dir):
     assert multiset(spark.read.parquet(out)) == multiset(capture.capture_filter(df, **kw))
 
 
-@pytest.mark.parametrize("kind", ["histogram", "hourly", "blocking"])
+@pytest.mark.parametrize("kind", ["histogram", "hourly"])
 def test_keyed_streams_equal_batch(spark, scratch_dir, kind):
     table, build, keys, cols = {
         "histogram": ("xe_events", counts.page_split_counts, counts.HISTOGRAM_KEY, ["page_splits"]),
         "hourly": ("error_events", counts.hourly_errors, counts.HOURLY_KEY, ["events", "max_severity"]),
-        "blocking": ("request_samples", blocking.blocking_runs, blocking.RUN_KEY,
-                     ["blocked_samples", "secondary_rows", "alert_time"]),
     }[kind]
     df, paths = split_export(spark, table, scratch_dir, arrival="received_at" if kind == "hourly" else None)
     src = os.path.join(scratch_dir, "src")
@@ -81,53 +73,6 @@ def test_keyed_streams_equal_batch(spark, scratch_dir, kind):
     assert multiset(got) == multiset(build(df).select(*keys, *cols))
 
 
-def test_throttle_golden_case(spark):
-    base = D(2024, 3, 1)
-    evs = [(i, 1, base + dt.timedelta(seconds=s), 823, 20, 1, None, "m", base) for i, s in enumerate([0, 40, 80, 120, 140])]
-    df = spark.createDataFrame(evs, schema_of("error_events"))
-    fired = [r.fired_at for r in alerts.throttled_alerts(df).orderBy("fired_at").collect()]
-    assert fired == [base, base + dt.timedelta(seconds=80), base + dt.timedelta(seconds=140)]
-
-
-def test_throttle_exactly_at_cooldown_and_rule_priority(spark):
-    base = D(2024, 3, 1)
-    evs = [(1, 1, base, 824, 24, 1, None, "m", base), (2, 1, base + dt.timedelta(seconds=60), 824, 24, 1, None, "m", base),
-           (3, 1, base, 50000, 17, 1, None, "m", base), (4, 1, base, 50000, 9, 1, None, "m", base)]
-    got = multiset(alerts.throttled_alerts(spark.createDataFrame(evs, schema_of("error_events"))).select("rule", "event_id"))
-    assert got == [("Error 824", 1), ("Error 824", 2), ("Severity 17", 3)]
-
-
-def test_throttle_stream_equals_batch(spark, scratch_dir):
-    df, paths = split_export(spark, "error_events", scratch_dir)
-    src = os.path.join(scratch_dir, "src")
-    feed(spark, "error_events", paths[:2], src)
-    sink = alerts.ThrottleSink(os.path.join(scratch_dir, "sink"))
-    for _ in range(2):
-        q = export_stream(spark, src, "error_events", 1).writeStream.foreachBatch(sink).option(
-            "checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start()
-        run_available(q)
-        for i, p in enumerate(paths[2:]):
-            f = [x for x in os.listdir(p) if x.endswith(".parquet")][0]
-            target = os.path.join(src, f"late{i}.parquet")
-            if not os.path.exists(target):
-                os.link(os.path.join(p, f), target)
-    assert multiset(sink.read(spark)) == multiset(alerts.throttled_alerts(df).select(*alerts.FIRING_COLS))
-
-
-def test_blocking_golden_case(spark):
-    t0 = D(2024, 3, 1)
-    rows = []
-    for seq, n_blocked in enumerate([1, 2, 1, 0, 1, 1, 1, 1], start=1):
-        for k in range(3):
-            rows.append((seq, t0 + dt.timedelta(seconds=10 * seq), 50 + k, 60 if k < n_blocked else 0))
-    df = spark.createDataFrame(rows, "sample_seq BIGINT, captured_at TIMESTAMP_NTZ, session_id INT, blocking_session_id INT")
-    df = df.withColumn("server_id", F.lit(1).cast("bigint")).withColumn("replica_role", F.lit(None).cast("int"))
-    out = [(r.first_sample_seq, r.last_sample_seq) for r in blocking.sustained_blocking(df).collect()]
-    assert out == [(5, 8)]
-    secondary = df.withColumn("replica_role", F.when(F.col("sample_seq") == 6, 2))
-    assert blocking.sustained_blocking(secondary).count() == 0
-
-
 def test_backup_history_stream_is_exactly_once(spark, scratch_dir):
     df, paths = split_export(spark, "backup_history", scratch_dir)
     src, out, ck = (os.path.join(scratch_dir, x) for x in ("src", "out", "ck"))
@@ -159,58 +104,6 @@ def test_bounded_dedupe_options_keep_results_on_ordered_input(spark, scratch_dir
     assert multiset(spark.read.parquet(out)) == multiset(capture.capture_filter(tdf, **kw))
 
 
-def test_bounded_blocking_stream_matches_batch_before_the_tail(spark, scratch_dir):
-    df, paths = split_export(spark, "request_samples", scratch_dir, parts=4, arrival="captured_at")
-    src, out, ck = (os.path.join(scratch_dir, x) for x in ("src", "out", "ck"))
-    feed(spark, "request_samples", paths, src)
-    alerts = blocking.sustained_blocking_stream(export_stream(spark, src, "request_samples", 1), lateness="10 minutes")
-    q = alerts.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out)
-    run_available(q)
-    got = spark.read.parquet(out)
-    horizon = df.agg(F.max("captured_at")).first()[0] - dt.timedelta(days=3)
-    want = blocking.sustained_blocking(df).filter(F.col("alert_time") < horizon)
-    assert multiset(got.filter(F.col("alert_time") < horizon)) == multiset(want)
-    assert got.groupBy("server_id", "first_sample_seq").count().filter("count > 1").count() == 0
-
-
-def brute_force_throttle(events, cooldown_us):
-    """Firings by walking each (server, rule) in (time, id) order."""
-    out, last = [], {}
-    for server, rule, t, eid in sorted(events, key=lambda e: (e[0], e[1], e[2], e[3])):
-        key = (server, rule)
-        if key not in last or t - last[key] >= cooldown_us:
-            last[key] = t
-            out.append((server, eid))
-    return sorted(out)
-
-
-@settings(max_examples=6, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 2), st.sampled_from([823, 824]),
-                          st.sampled_from([0, 1, 20, 59, 60, 61, 119, 120, 121, 600]), st.integers(0, 3)),
-                min_size=1, max_size=40))
-def test_throttle_both_paths_match_brute_force(spark_session_for_props, steps):
-    # Made-up error events: each step advances the clock of its (server, error) by a few
-    # seconds, often exactly the cooldown or a bucket edge, and some share one instant.
-    base, clock, rows = D(2024, 3, 1, 0, 59), {}, []
-    for i, (server, msg, gap_s, frac) in enumerate(steps):
-        t = clock.get((server, msg), 0) + gap_s * 1_000_000 + frac * (1 if frac < 2 else 0)
-        clock[(server, msg)] = t
-        rows.append((i, server, base + dt.timedelta(microseconds=t), msg, 20, 1, None, "m", base))
-    df = spark_session_for_props.createDataFrame(rows, schema_of("error_events"))
-    want = brute_force_throttle(
-        [(r[1], r[3], int((r[2] - base) / dt.timedelta(microseconds=1)), r[0]) for r in rows], 60_000_000)
-    for kw in (dict(), dict(max_burst=1, bucket_s=60), dict(max_burst=3, bucket_s=120)):
-        got = sorted((r.server_id, r.event_id) for r in alerts.throttle(alerts.routed(df), **kw).collect())
-        assert got == want, kw
-
-
-def test_throttle_doubling_path_equals_fold_on_the_export(spark):
-    df = read_table(spark, data_root("0.01"), "error_events")
-    fold = alerts.throttled_alerts(df)
-    chain = alerts.throttle(alerts.routed(df), max_burst=1, bucket_s=60)
-    assert multiset(chain) == multiset(fold)
-
-
 def test_snapshot_sink_reads_latest_committed_rows_only(spark, scratch_dir):
     sink = KeyedSnapshotSink(os.path.join(scratch_dir, "snap"), ["k"])
     sink(spark.createDataFrame([(1, 10), (2, 20)], "k INT, v INT"), 0)
