@@ -73,9 +73,9 @@ def _leaders(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     the rounds end soon.
     """
     spark, done, k = sets.sparkSession, None, 0
-    left = sets.select("set_key", "n", "at", "parity", F.xxhash64(F.slice(F.reverse("prefix"), 1, 2)).alias("words"))
+    left = sets.select("set_key", "n", F.col("at.doc_id").alias("doc_id"), "parity", F.xxhash64(F.slice(F.reverse("prefix"), 1, 2)).alias("words"))
     while True:
-        heads = left.groupBy("words").agg(F.min(F.struct("at", "set_key", "n", "parity")).alias("head"))
+        heads = left.groupBy("words").agg(F.min(F.struct("doc_id", "set_key", "n", "parity")).alias("head"))
         (left.join(heads, "words").where(F.col("set_key") != F.col("head.set_key"))
          .select(*left.columns, F.col("head.set_key").alias("a"), _may_match("", "head.", percent).alias("near"))
          .write.parquet(f"{folder}/{k}"))
@@ -109,7 +109,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, f
             .select(F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("set_key")).distinct())
 
 
-def similar_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def similar_lines(docs: DataFrame, percent: int = 80, min_words: int = 4) -> DataFrame:
     """Lines that resemble an earlier one: (doc_id, line_no), numbers from 0.
 
     Two lines match if their sets of words have a Jaccard similarity of `percent`
@@ -131,7 +131,8 @@ def similar_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Dat
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "lines")
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     common = 2 if percent * min_words > 100 else 1  # words that the prefixes of two similar sets share at least
-    prefix = F.expr(f"slice(tokens, 1, n - CAST(({percent} * n + 99) DIV 100 AS INT) + {common})")
+    # 31 bits of each word are enough to propose pairs, which are confirmed by their whole lines
+    prefix = F.expr(f"transform(slice(tokens, 1, n - CAST(({percent} * n + 99) DIV 100 AS INT) + {common}), t -> CAST(t & 2147483647 AS INT))")
     parity = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, CAST(token & 63 AS INT)))")
     (_lines(docs).withColumn("tokens", _tokens("line", _commonness(docs))).withColumn("n", F.size("tokens"))
      .select("doc_id", "line_no", "text_key", F.xxhash64("tokens").alias("set_key"), "n", prefix.alias("prefix"), parity.alias("parity")).write.parquet(f"{folder}/lines"))
@@ -146,31 +147,41 @@ def similar_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Dat
     _confirm(_leaders(pairable, percent, f"{folder}/leaders"), sets, docs, percent, f"{folder}/heads").write.parquet(f"{folder}/settled")
     settled = spark.read.parquet(f"{folder}/settled")
 
+    # A settled set has a negative size: it fits as the earlier of a pair, but never as the later one. Both sides of
+    # the join use the same columns and no filter of their own, so the words are shuffled once.
+    size = F.coalesce(F.when(F.col("settled").isNull(), F.col("n")).otherwise(-F.col("n")), F.lit(0))  # never NULL, or each side would filter it
     posted = (pairable.join(settled.withColumn("settled", F.lit(True)), "set_key", "left")
-              .select("set_key", F.col("at.doc_id").alias("doc_id"), "n", "parity", F.col("settled").isNull().alias("open"),
-                      F.posexplode("prefix").alias("place", "token"))
+              .select("set_key", F.col("at.doc_id").alias("doc_id"), size.alias("n"), "parity", F.posexplode("prefix").alias("place", "token"))
               .repartition("token"))
-    a, b = posted.alias("a"), posted.alias("b")
+    a, b = posted.withColumn("n", F.abs("n")).alias("a"), posted.alias("b")
     left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & F.col("b.open") & (F.col("a.doc_id") <= F.col("b.doc_id"))
+    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.doc_id") <= F.col("b.doc_id"))
                     & (F.col("a.set_key") != F.col("b.set_key"))
                     & _may_match("a.", "b.", percent)
                     & ((100 + percent) * (left + common - 1) >= percent * (F.col("a.n") + F.col("b.n"))))
              .groupBy(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).count().where(F.col("count") >= common).select("a", "b"))
     similar = _confirm(pairs, sets, docs, percent, f"{folder}/rest").unionAll(settled).distinct()
 
-    gone = (sets.select("set_key", F.col("at").alias("first"), "copies").join(similar.withColumn("similar", F.lit(True)), "set_key", "left")
-            .where(F.col("similar") | (F.col("copies") > 1)))
+    # stored, so that its size decides whether all lines must be shuffled to meet it
+    (sets.where("copies > 1").select("set_key", F.col("at").alias("first"), F.lit(False).alias("similar"))
+     .unionByName(similar.select("set_key", F.lit(None).cast("struct<doc_id:bigint,line_no:int,text_key:bigint>").alias("first"), F.lit(True).alias("similar")))
+     .groupBy("set_key").agg(F.max("first").alias("first"), F.max("similar").alias("similar")).write.parquet(f"{folder}/gone"))
+    gone = spark.read.parquet(f"{folder}/gone")
     return (rows.select("set_key", "at").join(gone, "set_key").where(F.col("similar") | (F.col("first") < F.col("at")))
             .select("at.doc_id", "at.line_no").distinct())
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Documents without the given lines (doc_id, line_no); a document that loses its last word goes too."""
-    gone = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_gone", k)), "\n")
-    return (docs.join(gone, "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-            .where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns))
+    """Documents without the given lines (doc_id, line_no); a document that loses its last word goes too.
+
+    Documents with a NULL doc_id or text stay as they are, and so do all other columns, whatever their names.
+    """
+    gone = lines.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line_no").alias("numbers"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).join(gone, F.col("row.doc_id") == F.col("id"), "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, k: ~F.array_contains("numbers", k)), "\n")
+    text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(kept)
+    return (rows.withColumn("left", text).where(F.col("numbers").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+            .select(*(F.col("left").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))
 
 
 def similar_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -92,7 +92,7 @@ def test_a_widely_shared_passage_is_passed_on_once():
     assert len(passed) == len(set(passed)) >= 11
 
 
-@pytest.mark.parametrize("percent", [90, 70])
+@pytest.mark.parametrize("percent", [90, 80, 70])
 def test_similar_lines_match_brute_force(spark, percent):
     rng = random.Random(percent)
     lines = [" ".join(f"w{rng.randrange(60)}" for _ in range(rng.randrange(1, 30))) for _ in range(60)]
@@ -106,7 +106,7 @@ def test_similar_lines_match_brute_force(spark, percent):
     for i, text in rows[:40]:
         for k, line in enumerate(text.split("\n")):
             words = set(WORD.findall(line))
-            if any(words == s or min(len(words), len(s)) >= 5 and 100 * len(words & s) >= percent * len(words | s) for s in seen):
+            if any(words == s or min(len(words), len(s)) >= 4 and 100 * len(words & s) >= percent * len(words | s) for s in seen):
                 expected.add((i, k))
             seen.append(words)
     docs = table(spark, rows)
@@ -123,6 +123,15 @@ def test_short_lines_go_when_repeated(spark):
     assert {tuple(r) for r in similar_lines(table(spark, rows)).collect()} == {(2, 0), (3, 0), (3, 1)}
 
 
+def test_any_column_name_survives_dropped_lines(spark):
+    docs = spark.createDataFrame([(1, "a\nb", 1, 2, 3), (2, "a", 1, 2, 3), (None, "a", 1, 2, 3), (3, None, 1, 2, 3)],
+                                 "doc_id BIGINT, text STRING, _gone INT, numbers INT, `left row` INT")
+    gone = spark.createDataFrame([(1, 0), (2, 0)], "doc_id BIGINT, line_no INT")
+    found = drop_lines(docs, gone)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "b", 1, 2, 3), (3, None, 1, 2, 3), (None, "a", 1, 2, 3)]
+
+
 def test_a_replaced_word_in_ten_leaves_lines_similar(spark):
     rows = [(1, "one two three four five six seven eight nine ten"), (2, "one two three four five six seven eight nine other")]
     assert [tuple(r) for r in similar_lines(table(spark, rows)).collect()] == [(2, 0)]

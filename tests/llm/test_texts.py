@@ -19,7 +19,7 @@ def test_ids_equal_those_of_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in ODD:
+    for text in [*ODD, "a" + " " * 2_000_000 + "b"]:
         assert np.frombuffer(encode(default_tokenizer(), text), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
 
 
