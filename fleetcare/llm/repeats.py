@@ -26,8 +26,13 @@ def _least(values: np.ndarray, reach: int) -> np.ndarray:
     return values
 
 
+def _phrase_hashes(text: str) -> np.ndarray:
+    """A fingerprint for each phrase of a text, in order."""
+    return windows(word_hashes([text.encode()])[0], PHRASE)
+
+
 def _phrases(window: int):
-    """Arrow function over (row_id, doc_id, text): phrases of which every window holds at least one.
+    """Arrow function over (row_id, doc_id, text): fingerprints of phrases of which every window holds at least one.
 
     Each window offers its phrase with the least fingerprint, so equal windows
     offer the same phrase wherever they stand.
@@ -35,20 +40,11 @@ def _phrases(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, ids, found = [], [], []
-            for row, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words = byte_words(text)
-                if len(words) < window:
-                    continue
-                hashes = windows(word_hashes([text.encode()])[0], PHRASE)
-                order = np.argsort(hashes)
-                least = np.unique(_least(hashes, window - PHRASE + 1))
-                for at in order[np.searchsorted(hashes, least, sorter=order)].tolist():
-                    rows.append(row)
-                    ids.append(doc)
-                    found.append(b" ".join(words[at: at + PHRASE]).decode())
-            yield pa.RecordBatch.from_pydict({"row_id": pa.array(rows, pa.int64()), "doc_id": pa.array(ids, pa.int64()),
-                                              "phrase": pa.array(found, pa.string())})
+            rows, ids, texts = (c.to_pylist() for c in batch.columns)
+            found = [np.unique(_least(_phrase_hashes(text), window - PHRASE + 1)) for text in texts]
+            sizes = [len(x) for x in found]
+            yield pa.RecordBatch.from_pydict({"row_id": pa.array(np.repeat(np.array(rows, "i8"), sizes)), "doc_id": pa.array(np.repeat(np.array(ids, "i8"), sizes)),
+                                              "phrase": pa.array(np.concatenate([np.zeros(0, "u8"), *found]).view("i8"))})
 
     return run
 
@@ -81,8 +77,10 @@ def _locate(window: int):
         for batch in slices(batches):
             automaton = ahocorasick.Automaton()
             rows, ids, texts, phrases = (c.to_pylist() for c in batch.columns)
-            for phrase in {p for own in phrases for p in own}:
-                automaton.add_word(f" {phrase} ", True)
+            for text, own in zip(texts, phrases):
+                words = text.encode().split()
+                for at in np.flatnonzero(np.isin(_phrase_hashes(text).view("i8"), own)).tolist():
+                    automaton.add_word(f" {b' '.join(words[at: at + PHRASE]).decode()} ", True)
             automaton.make_automaton()
             places, found = [np.zeros(0, "i8")], [np.zeros(0, "i8")]
             for text in texts:
@@ -119,7 +117,7 @@ def copied_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
     words in a row, each of which also stands in a document with a smaller doc_id.
     Ranges may overlap.
 
-    1. Every window offers one phrase; phrases offered by two documents recur.
+    1. Every window offers the fingerprint of one phrase; those offered by two documents recur.
     2. Each shard of documents compiles the recurring phrases of its documents into
        an Aho-Corasick automaton and streams the documents through it. An automaton
        is as large as its shard, so the work grows in proportion to the corpus.
@@ -128,7 +126,7 @@ def copied_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
        documents that share a passage.
     """
     offered = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("row_id", "doc_id", "text").mapInArrow(
-        _phrases(window), "row_id BIGINT, doc_id BIGINT, phrase STRING")
+        _phrases(window), "row_id BIGINT, doc_id BIGINT, phrase BIGINT")
     recurring = offered.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("phrase")
     own = offered.join(recurring, "phrase").groupBy("row_id").agg(F.collect_set("phrase").alias("phrases"))
     folder = new_work_dir(docs.sparkSession, "repeats")

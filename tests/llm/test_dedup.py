@@ -10,7 +10,7 @@ import pytest
 from fleetcare.llm.components import components
 from fleetcare.llm.lines import drop_lines, similar_lines
 from fleetcare.llm.near_duplicates import group_near_duplicates
-from fleetcare.llm.repeats import _locate, remove_repeats
+from fleetcare.llm.repeats import _locate, _phrase_hashes, remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -87,7 +87,7 @@ def test_a_widely_shared_passage_is_passed_on_once():
     rng = random.Random(8)
     shared = [f"s{k}" for k in range(60)]
     texts = [" ".join([f"a{rng.random()}", *shared, f"b{rng.random()}"]) for _ in range(300)]
-    batch = pa.RecordBatch.from_pydict({"row_id": range(300), "doc_id": range(300), "text": texts, "phrases": [[" ".join(shared[20:26])]] * 300})
+    batch = pa.RecordBatch.from_pydict({"row_id": range(300), "doc_id": range(300), "text": texts, "phrases": [_phrase_hashes(" ".join(shared[20:26])).view("i8").tolist()] * 300})
     passed = [w for out in _locate(50)([batch]) for ws in out.column("windows").to_pylist() for w in ws or []]
     assert len(passed) == len(set(passed)) >= 11
 
