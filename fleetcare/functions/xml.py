@@ -1,68 +1,44 @@
-"""Reading fields out of event and plan XML held in string columns.
-
-`from_xml` decides whether a payload is one well-formed element. Field values
-are then taken with anchored regular expressions and entity decoding, because
-an XML parser normalises CR LF line breaks inside statement text, and the
-statement text must come back exactly as it was captured.
-"""
+"""Reading event and plan XML held in string columns, with Spark's XML parser."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECLARATION = r"^\s*<\?xml[^>]*\?>"
+# The parser would drop blanks around a text, and take a text of "null" for NULL.
+_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "nullValue": "\u0001"}
+_BEFORE = r"(?s)\A(?:\s+|<!--.*?-->|<\?.*?\?>)*+"  # blanks, comments, the declaration and other instructions
+_AFTER = r"(?:\s+|<!--.*?-->|<\?.*?\?>)*+\z"
 
 
-def is_well_formed(payload: Column, root: str) -> Column:
-    """TRUE when `payload` is one well-formed `<root>` element, after an optional
-    XML declaration.
+def _parsed(payload: Column, root: str, content: str) -> tuple[Column, Column]:
+    """The elements `<root>` of a payload, and whether it is one of them and well-formed.
 
-    The parser reads the first element it meets and ignores what follows, so the
-    payload is put inside an outer element, where a second root would show.
+    The parser reads the first element it meets and ignores what follows, so the payload is
+    put inside an outer element, where a second root shows. XML turns the line breaks CR and
+    CR LF into LF; those between tags are written as references, which stay.
     """
-    body = F.regexp_replace(payload, _DECLARATION, "")
-    outer = F.concat(F.lit("<outer>"), body, F.lit("</outer>"))
-    parsed = F.from_xml(outer, f"`{root}` ARRAY<STRING>, _corrupt_record STRING", {"mode": "PERMISSIVE"})
-    return F.coalesce(
-        parsed["_corrupt_record"].isNull()
-        & (F.size(parsed[root]) == 1)
-        & body.rlike(rf"^\s*<{root}[\s>/]")
-        & (body.rlike(rf"</{root}>\s*$") | body.rlike(rf"^\s*<{root}[^>]*/>\s*$")),
-        F.lit(False),
-    )
-
-
-def _decode_reference(part: Column) -> Column:
-    """The text after `&#`, with the numeric reference at its start decoded."""
-    number = F.regexp_extract(part, r"^(x[0-9A-Fa-f]{1,6}|[0-9]{1,7});", 1)
-    digits = F.when(number.startswith("x"), F.substring(number, 2, 6)).otherwise(F.conv(number, 10, 16))
-    char = F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
-    return F.when(number == "", F.concat(F.lit("&#"), part)).otherwise(
-        F.concat(char, F.regexp_replace(part, r"^[^;]*;", "")))
+    body = F.regexp_replace(payload, _BEFORE, "")
+    kept = F.when(body.contains("\r"), F.regexp_replace(F.rtrim(body, F.lit(" \t\r\n")), r"\r(?![^<]*>)", "&#13;")).otherwise(body)
+    parsed = F.from_xml(F.concat(F.lit("<outer>"), kept, F.lit("</outer>")), f"`{root}` ARRAY<{content}>, _corrupt_record STRING", _OPTIONS)
+    whole = body.rlike(rf"(?s)\A<{root}[\s>/]") & (body.rlike(rf"(?s)</{root}\s*>{_AFTER}") | body.rlike(rf"(?s)\A<{root}[^>]*/>{_AFTER}"))
+    return parsed[root], F.coalesce(whole & parsed["_corrupt_record"].isNull() & (F.size(parsed[root]) == 1), F.lit(False))
 
 
-def unescape(text: Column) -> Column:
-    """Decode numeric references and the five predefined XML entities; `&amp;`
-    goes last so that an escaped entity such as `&amp;lt;` decodes once, to `&lt;`."""
-    parts = F.split(text, "&#")
-    numbers = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))), _decode_reference), ""))
-    text = F.when(text.contains("&#"), numbers).otherwise(text)
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.replace(text, F.lit("&amp;"), F.lit("&"))
+def parse_element(payload: Column, root: str, content: str) -> Column:
+    """The content of a payload that is one well-formed `<root>` element, else NULL.
 
-
-def _extract(payload: Column, pattern: str) -> Column:
-    hit = F.regexp_extract(payload, pattern, 1)
-    return F.when(payload.rlike(pattern), unescape(hit))
+    `content` is a type as `from_xml` takes it. Comments and a declaration may stand around the element.
+    """
+    elements, good = _parsed(payload, root, content)
+    return F.when(good, elements[0])
 
 
-def root_attribute(payload: Column, root: str, name: str) -> Column:
-    """Value of attribute `name` on the root element, NULL when absent."""
-    return _extract(payload, rf'^\s*(?:<\?xml[^>]*\?>\s*)?<{root}\b[^>]*\s{name}="([^"]*)"')
+def is_well_formed(payload: Column, root: str) -> Column:
+    """TRUE when `payload` is one well-formed `<root>` element, with comments or a declaration around it at most."""
+    return _parsed(payload, root, "STRING")[1]
 
 
-def named_value(payload: Column, element: str, name: str) -> Column:
-    """Text of `<element name="name" ...><value>TEXT</value>`, NULL when absent."""
-    return _extract(payload, rf'<{element}\s+name="{name}"[^>]*>\s*<value>([^<]*)</value>')
+def named_value(items: Column, name: str) -> Column:
+    """The value of the first of some (_name, value) elements with the given name, NULL when absent."""
+    return F.get(F.filter(items, lambda x: x["_name"] == name), F.lit(0))["value"]

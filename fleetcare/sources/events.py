@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcare.functions.xml import is_well_formed, named_value, root_attribute
+from fleetcare.functions.xml import is_well_formed, named_value, parse_element
 from fleetcare.session import new_work_dir
 from fleetcare.sources.tables import SCHEMAS, read_table
 
@@ -31,25 +31,30 @@ def iso_utc(text: Column) -> Column:
     return F.to_timestamp_ntz(F.regexp_replace(text, "Z$", ""))
 
 
+def event_element(payload: str = "event_data") -> Column:
+    """An event's timestamp and named values, NULL for a malformed payload."""
+    named = "ARRAY<STRUCT<_name: STRING, value: STRING>>"
+    return parse_element(F.col(payload), "event", f"STRUCT<_timestamp: STRING, data: {named}, action: {named}>")
+
+
 def parse_events(events: DataFrame) -> DataFrame:
     """Typed fields of every event row, plus `well_formed` and the payload's SHA-256.
 
     Absent elements give NULL; numbers that do not parse give NULL too.
     """
-    p = F.col("event_data")
-    db = F.coalesce(named_value(p, "data", "database_id"), named_value(p, "action", "database_id"))
-    return events.select(
+    data, action = (lambda name: named_value(F.col("event.data"), name)), (lambda name: named_value(F.col("event.action"), name))
+    return events.withColumn("event", event_element()).select(
         "server_id", "file_name", "file_offset", "object_name",
-        iso_utc(root_attribute(p, "event", "timestamp")).alias("event_time"),
-        named_value(p, "action", "username").alias("username"),
-        named_value(p, "action", "sql_text").alias("sql_text"),
-        db.try_cast("bigint").alias("database_id"),
-        named_value(p, "data", "duration").try_cast("bigint").alias("duration"),
-        named_value(p, "data", "logical_reads").try_cast("bigint").alias("logical_reads"),
-        named_value(p, "data", "physical_reads").try_cast("bigint").alias("physical_reads"),
-        named_value(p, "data", "operation").try_cast("int").alias("operation"),
-        named_value(p, "data", "alloc_unit_id").try_cast("bigint").alias("alloc_unit_id"),
-        is_well_formed(p, "event").alias("well_formed"), F.sha2(p, 256).alias("payload_hash"),
+        iso_utc(F.col("event._timestamp")).alias("event_time"),
+        action("username").alias("username"),
+        action("sql_text").alias("sql_text"),
+        F.coalesce(data("database_id"), action("database_id")).try_cast("bigint").alias("database_id"),
+        data("duration").try_cast("bigint").alias("duration"),
+        data("logical_reads").try_cast("bigint").alias("logical_reads"),
+        data("physical_reads").try_cast("bigint").alias("physical_reads"),
+        data("operation").try_cast("int").alias("operation"),
+        data("alloc_unit_id").try_cast("bigint").alias("alloc_unit_id"),
+        F.col("event").isNotNull().alias("well_formed"), F.sha2("event_data", 256).alias("payload_hash"),
     )
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.operators.xevents import PAGE_SPLIT
 from fleetcare.session import new_work_dir
-from fleetcare.functions.xml import root_attribute
-from fleetcare.sources.events import iso_utc, parse_events
+from fleetcare.sources.events import event_element, iso_utc, parse_events
 from fleetcare.streaming.common import (
     KeyedSnapshotSink, event_time, export_glob, export_stream, run_available, wall_clock,
 )
@@ -34,7 +33,7 @@ def page_split_counts(events: DataFrame, dedupe_within: str | None = None,
     """
     splits = events.filter(F.col("object_name") == "transaction_log")
     if dedupe_within and events.isStreaming:
-        stamp = iso_utc(root_attribute(F.col("event_data"), "event", "timestamp"))
+        stamp = iso_utc(event_element()["_timestamp"])
         timed = splits.withColumn("_stamp", stamp).withColumn("_t", event_time("_stamp"))
         once = timed.withWatermark("_t", dedupe_within).dropDuplicatesWithinWatermark(list(events.columns))
         splits = once.drop("_t", "_stamp")

@@ -5,9 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from fleetcare.functions.xml import is_well_formed, unescape
+from fleetcare.functions.xml import is_well_formed
 from fleetcare.operators import backups, plancache, quality, requests
 from fleetcare.plans import deletes, layout, partitions, store
+from fleetcare.sources.events import parse_events
+from fleetcare.sources.tables import schema_of
 
 
 def test_head_blocker_of_a_long_chain(spark):
@@ -21,15 +23,20 @@ def test_head_blocker_of_a_long_chain(spark):
 def test_xml_screen_takes_one_root_and_a_declaration(spark):
     rows = [("<event a='1'><v>x</v></event>", True), ('<?xml version="1.0"?>\n<event/>', True), ("<event></event><event></event>", False),
             ('<?xml version="1.0" encoding="utf-8"?><event><v/></event>', True), ("<event><v></event>", False), ("<events></events>", False),
-            ("<event>&lt;</event>\n", True), (None, False), ("", False)]
+            ("<event>&lt;</event>\n", True), ("<!-- a --><event/>", True), ("<event></event><x/>", False), (None, False), ("", False)]
     df = spark.createDataFrame(rows, "p STRING, good BOOLEAN").withColumn("got", is_well_formed(F.col("p"), "event"))
     assert [(r.p, r.got) for r in df.collect()] == rows
 
 
-def test_xml_text_decodes_numeric_references_once(spark):
-    rows = [("a&#13;&#xA;b", "a\r\nb"), ("&amp;#13;", "&#13;"), ("&#x1F389;&#233;", "🎉é"), ("&#; &#zz;", "&#; &#zz;"), ("a\r\nb &lt;", "a\r\nb <"), (None, None)]
-    df = spark.createDataFrame(rows, "t STRING, plain STRING").withColumn("got", unescape(F.col("t")))
-    assert [r.got for r in df.collect()] == [r[1] for r in rows]
+def test_event_xml_is_read_as_written(spark):
+    # Made-up payloads: quotes of both kinds, attributes in any order, CDATA, comments, references and line breaks.
+    event = lambda text, around="{}": around.format(f"""<event name='x' timestamp='2024-03-01T00:00:00Z'><data type="a" name='duration'><value>5</value></data>"""
+                                                    f"""<action name="sql_text" package='p'><value>{text}</value></action></event>""")
+    payloads = [(event("&#38;lt; a\r\n b "), "&lt; a\r\n b "), (event("<![CDATA[1 < 2]]>", "<!-- first --> {}\r\n"), "1 < 2"), (event("&#x1F389;null"), "🎉null"),
+                (event("x", "{}<!-- last -->"), "x"), (event("null"), "null"), (event("x") + event("y"), None), (event("x")[:-9], None)]
+    rows = spark.createDataFrame([(1, "f", k, "sql_batch_completed", p) for k, (p, _) in enumerate(payloads)], schema_of("xe_events"))
+    found = {r.file_offset: r for r in parse_events(rows).collect()}
+    assert [(found[k].well_formed, found[k].sql_text, found[k].duration) for k in range(len(payloads))] == [(t is not None, t, t and 5) for _, t in payloads]
 
 
 def test_a_plan_with_two_roots_does_not_fail_the_report(spark):
