@@ -14,6 +14,7 @@ from fleetcare.llm.text import DOCUMENTS, byte_words, read, slices
 from fleetcare.session import new_work_dir
 
 PHRASE = 6  # words
+SIEVE = 1 << 20  # buckets of rows, at most so many of which are broadcast
 
 
 def _least(values: np.ndarray, reach: int) -> np.ndarray:
@@ -110,6 +111,12 @@ def _locate(window: int):
     return run
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame, kind: str) -> DataFrame:
+    """Rows that may be wanted (left_semi), or those that are surely not (left_anti), told by buckets of their row_id."""
+    bucket = F.pmod("row_id", F.lit(SIEVE)).cast("int").alias("bucket")
+    return rows.withColumn("bucket", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", kind).drop("bucket")
+
+
 def copied_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
     """Word ranges [first, stop) of each document that repeat an earlier one: (row_id, first, stop).
 
@@ -128,9 +135,10 @@ def copied_ranges(docs: DataFrame, window: int = 50) -> DataFrame:
     offered = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("row_id", "doc_id", "text").mapInArrow(
         _phrases(window), "row_id BIGINT, doc_id BIGINT, phrase BIGINT")
     recurring = offered.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("phrase")
-    own = offered.join(recurring, "phrase").groupBy("row_id").agg(F.collect_set("phrase").alias("phrases"))
     folder = new_work_dir(docs.sparkSession, "repeats")
-    (docs.select("row_id", "doc_id", "text").join(own, "row_id").select("row_id", "doc_id", "text", "phrases")
+    offered.join(recurring, "phrase").groupBy("row_id").agg(F.collect_set("phrase").alias("phrases")).write.parquet(f"{folder}/phrases")
+    own = docs.sparkSession.read.parquet(f"{folder}/phrases")
+    (_sieved(docs.select("row_id", "doc_id", "text"), own, "left_semi").join(own, "row_id").select("row_id", "doc_id", "text", "phrases")
      .mapInArrow(_locate(window), PASSAGES).write.parquet(f"{folder}/passages"))
     passages = docs.sparkSession.read.schema(PASSAGES).parquet(f"{folder}/passages")
     single = passages.select("row_id", "doc_id", "first", F.posexplode("windows").alias("place", "window"))
@@ -160,7 +168,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, with_text: bool = True) ->
     not earlier than each other. Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("row_id"))
-    ranges = copied_ranges(rows, window).groupBy("row_id").agg(F.collect_set(F.struct("first", "stop")).alias("ranges"))
+    folder = new_work_dir(docs.sparkSession, "repeats")
+    copied_ranges(rows, window).groupBy("row_id").agg(F.collect_set(F.struct("first", "stop")).alias("ranges")).write.parquet(f"{folder}/ranges")
+    ranges = docs.sparkSession.read.parquet(f"{folder}/ranges")
+    cut = _sieved(rows, ranges, "left_semi").join(ranges, "row_id", "left").select("doc_id", "text", "ranges")  # only these texts are shuffled
+    whole = _sieved(rows, ranges, "left_anti").select("doc_id", "text", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))
     schema = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, kept_sha256 STRING" + ", kept_text STRING" * with_text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +185,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, with_text: bool = True) ->
                 out["kept_text"] = pa.array([x[2].decode() for x in found], pa.string())
             yield pa.RecordBatch.from_pydict(out)
 
-    return rows.join(ranges, "row_id", "left").select("doc_id", "text", "ranges").mapInArrow(run, schema)
+    return cut.unionByName(whole).mapInArrow(run, schema)
 
 
 def remove_repeats_job(spark: SparkSession, root: str) -> DataFrame:
