@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcare.functions.numeric import int_div
-from fleetcare.operators.indexes import INDEX, OBJECT, index_rows
+from fleetcare.operators.indexes import OBJECT, index_rows
 from fleetcare.sources.tables import read_items, read_table
 
 # Column statistics per table: one row per statistic.
