@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "trace_events", "xe_events", "wait_snapshots", "request_samples", "perf_counters",
     "error_events", "plan_cache", "backup_history", "fleet_databases", "database_files",
-    "index_catalog", "invoices",
+    "index_catalog", "invoices", "principals", "table_reports",
 )
 
 
