@@ -3,7 +3,8 @@
 Per table the audit runs one decoding scan and one grouped key scan:
 
 * physical: every value of every column of every file is decoded (a content
-  hash over all columns per file), so a damaged file fails the table;
+  hash over all columns per file); damaged files are named, and the others are
+  still checked;
 * rules (the default adds them): declared NOT NULL columns, row constraints,
   and a key whose repeated rows are not identical copies;
 * data purity (instead of rules): NaN and infinite doubles, negative counters
@@ -19,7 +20,7 @@ import datetime as dt
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,12 +45,39 @@ class AuditTarget:
     non_negative: list[str] = field(default_factory=list)
 
 
-def _physical(t: AuditTarget) -> tuple[int, int]:
-    cols = [F.col(c) for c in t.df.columns]
-    per_file = t.df.groupBy(F.col("_metadata.file_path").alias("f")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"))
-    r = per_file.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).first()
-    return int(r["rows"]), int(r["files"])
+def _scan(df: DataFrame, rules: dict[tuple[str, int], Column]) -> Row:
+    """Decode all values of `df` and count what violates each rule, in one scan: rows, files, and r0, r1, ... per rule.
+
+    The content hash is returned too, since columns that nothing needs would not be read.
+    """
+    counts = [f"r{i}" for i in range(len(rules))]
+    per_file = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*map(F.col, df.columns))).alias("content"),
+        *[count.alias(name) for name, count in zip(counts, rules.values())])
+    return per_file.agg(F.count(F.lit(1)).alias("files"), F.bit_xor("content").alias("content"),
+                        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["rows", *counts]]).first()
+
+
+def _of_files(df: DataFrame, files: list[str]) -> DataFrame:
+    return df.sparkSession.read.schema(df.schema).parquet(*files)
+
+
+def damaged_files(df: DataFrame, files: list[str]) -> list[str]:
+    """Those of `files` that cannot be decoded.
+
+    Files are read together, and halves are read again only where that fails, so a table
+    with one damaged file is read about three times.
+    """
+    try:
+        _scan(_of_files(df, files), {})
+        return []
+    except Exception as exc:
+        if "FAILED_READ_FILE" not in str(exc):
+            raise
+    if len(files) == 1:
+        return files
+    half = len(files) // 2
+    return damaged_files(df, files[:half]) + damaged_files(df, files[half:])
 
 
 def _rule_counts(t: AuditTarget, data_purity: bool) -> dict[tuple[str, int], Column]:
@@ -71,36 +99,50 @@ def _rule_counts(t: AuditTarget, data_purity: bool) -> dict[tuple[str, int], Col
     return rules
 
 
-def _key_findings(t: AuditTarget) -> list[tuple[str, int, int]]:
-    if not t.key:
-        return []
-    cols = [F.col(c) for c in t.df.columns]
-    per_key = t.df.groupBy(*t.key).agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.xxhash64(*cols)).alias("lo"), F.max(F.xxhash64(*cols)).alias("hi"))
+def _key_findings(df: DataFrame, key: list[str]) -> list[tuple[str, int, int]]:
+    content = F.xxhash64(*map(F.col, df.columns))
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(content).alias("lo"), F.max(content).alias("hi"))
     r = per_key.agg(F.count_if(F.col("lo") != F.col("hi")).alias("conflicts"),
                     F.count_if(F.col("n") > 1).alias("repeated")).first()
-    return [(f"key_conflict:{','.join(t.key)}", 16, int(r["conflicts"] or 0)),
-            (f"key_repeated:{','.join(t.key)}", 10, int(r["repeated"] or 0))]
+    return [(f"key_conflict:{','.join(key)}", 16, int(r["conflicts"] or 0)),
+            (f"key_repeated:{','.join(key)}", 10, int(r["repeated"] or 0))]
+
+
+def _damage(files: list[str]) -> list[tuple[str, int, int]]:
+    return [(f"damaged_file:{file}", 24, 1) for file in files]
 
 
 def audit_table(t: AuditTarget, physical_only: bool, data_purity: bool) -> tuple[int, int, list[tuple[str, int, int]]]:
-    rows, files = _physical(t)
-    findings: list[tuple[str, int, int]] = []
-    if not physical_only:
-        rules = _rule_counts(t, data_purity)
-        if rules:
-            got = t.df.agg(*[c.alias(f"r{i}") for i, c in enumerate(rules.values())]).first()
-            findings += [(name, level, int(got[f"r{i}"])) for i, (name, level) in enumerate(rules)]
-        if not data_purity:
-            findings += _key_findings(t)
-    return rows, files, [f for f in findings if f[2] > 0]
+    """Rows and files that could be read, and findings: name, level and number of violations.
+
+    Each damaged file is a finding of its own. The other files are still checked in full.
+    """
+    rules = {} if physical_only else _rule_counts(t, data_purity)
+    df, damaged = t.df, []
+    try:
+        got = _scan(df, rules)
+    except Exception as exc:
+        if "FAILED_READ_FILE" not in str(exc):
+            raise
+        files = sorted(df.inputFiles())
+        damaged = damaged_files(df, files)
+        intact = sorted(set(files) - set(damaged))
+        if not intact:
+            return 0, 0, _damage(damaged)
+        df = _of_files(df, intact)
+        got = _scan(df, rules)
+    findings = _damage(damaged)
+    findings += [(name, level, int(got[f"r{i}"])) for i, (name, level) in enumerate(rules)]
+    if t.key and not physical_only and not data_purity:
+        findings += _key_findings(df, t.key)
+    return int(got["rows"]), int(got["files"]), [f for f in findings if f[2] > 0]
 
 
 def integrity_audit(spark: SparkSession, targets: list[AuditTarget], audit_path: str, as_of: dt.datetime,
                     physical_only: bool = False, data_purity: bool = False, keep_months: int = 3) -> DataFrame:
     """Audit each table and append one audit row per table to `audit_path`;
-    returns this run's audit rows. A table whose check fails outright gets a
-    'failed' verdict with NULL duration. The two modes exclude each other."""
+    returns this run's audit rows. Damaged files are findings. A table whose check fails
+    for another reason, such as a missing folder, gets a 'failed' verdict with NULL duration. The two modes exclude each other."""
     if physical_only and data_purity:
         raise ValueError("physical_only and data_purity exclude each other")
     audits, errors = [], []
