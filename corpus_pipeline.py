@@ -27,8 +27,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a test item."""
-    leaks = benchmark.find_items(docs, read(spark, sf_dir, "benchmark", BENCHMARK)).select("doc_id").distinct()
+    """Drop documents that hold a test item of 25 characters or more; shorter phrases occur in clean documents too."""
+    items = read(spark, sf_dir, "benchmark", BENCHMARK).where(F.length("text") >= 25)
+    leaks = benchmark.find_items(docs, items).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
