@@ -39,19 +39,19 @@ def least_distance(masks: dict[str, int], length: int, text: str) -> int:
 
 
 class ItemFinder:
-    """Finds items with at most `error_share` of their characters edited.
+    """Finds items with at most `error_share` of their characters edited, and those under `min_chars` characters unedited.
 
     An item with a budget of k edits is cut into k + 1 pieces, one of which must
     occur unchanged. One automaton finds all pieces; the text around a hit is then
     measured.
     """
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
+    def __init__(self, items: list[tuple[int, str]], error_share: float, min_chars: int):
         import ahocorasick
 
         self.items, pieces = [], defaultdict(list)
         for item_id, text in items:
-            budget = int(len(text) * error_share)
+            budget = int(len(text) * error_share) if len(text) - 2 >= min_chars else 0
             masks: dict[str, int] = defaultdict(int)
             for k, char in enumerate(text):
                 masks[char] |= 1 << k
@@ -90,8 +90,9 @@ def find_items(docs: DataFrame, items: DataFrame, *, error_share: float = 0.05,
 
     Case, punctuation and spacing do not count. `edits` is the least number of
     inserted, deleted or changed characters, at most `error_share` of the item.
-    Items of fewer than `min_chars` characters are passed over, as such phrases
-    occur anywhere. Items go to the tasks in blocks of `block_chars` characters;
+    Items of fewer than `min_chars` characters must occur as they are, in whole words;
+    short phrases occur anywhere, so the caller decides what they mean. Items without a
+    letter or digit are never found. Items go to the tasks in blocks of `block_chars` characters;
     each further block reads the documents once more. NULL texts hold nothing, and
     a NULL doc_id is reported as such. Repeated rows are reported once.
     """
@@ -99,7 +100,7 @@ def find_items(docs: DataFrame, items: DataFrame, *, error_share: float = 0.05,
     room = block_chars
     for item_id, text in items.select("item_id", "text").distinct().toLocalIterator():
         text = normalise(text)
-        if len(text) - 2 < min_chars or item_id is None:
+        if text.isspace() or item_id is None:
             continue
         if len(text) > room and blocks[-1]:
             blocks.append([])
@@ -111,7 +112,7 @@ def find_items(docs: DataFrame, items: DataFrame, *, error_share: float = 0.05,
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(shared.value, error_share) if shared.value else None
+            finder = ItemFinder(shared.value, error_share, min_chars) if shared.value else None
             for batch in slices(batches):
                 rows = [(doc, item, edits) for doc, text in zip(*(c.to_pylist() for c in batch.columns))
                         for item, edits in (finder.find(normalise(text)).items() if finder else ())]

@@ -32,7 +32,7 @@ def expand(turns: DataFrame) -> DataFrame:
     conversation. An empty table gives no rows.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
-    head = F.concat(F.lit("<|"), escape(role), F.lit("|>\n"))
+    head = F.concat(F.lit("<|"), F.replace(escape(role), F.lit("|>"), F.lit("|\\>")), F.lit("|>\n"))
     turn = F.struct(F.col("turn"), role.alias("role"), text.alias("text"), head.alias("head"), escape(text).alias("body"))
     all_turns = (turns.select("conv_id", turn.alias("t")).groupBy("conv_id")
                  .agg(F.sort_array(F.collect_list("t")).alias("turns")))

@@ -1,5 +1,6 @@
 """Token ids, packing, chat formatting, quality facts and test items: round trips and brute force."""
 
+import hashlib
 import os
 import random
 import re
@@ -65,8 +66,6 @@ def test_chat_examples_read_back(spark):
     assert sorted((r.conv_id or 0, r.example, r.loss_length > 0) for r in examples) == [
         (0, 1, False), (1, 2, True), (1, 4, True), (1, 5, False), (2, 1, False)]
     assert not any(s in r.formatted.replace("<|end|>\n", "") for r in examples for s in ("</s>", "[INST]", "<|end|>"))
-    import hashlib
-
     found = {r.conv_id: r for r in chat.format_conversations(df).collect()}
     plain = "".join(f"{role}\n{text or ''}\n" for c, _, role, text in turns if c == 1)
     loss = "<|end|>\n\\<|x" + "\\\\|>"
@@ -75,6 +74,13 @@ def test_chat_examples_read_back(spark):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_roles_with_the_end_of_a_header_are_read_back(spark):
+    # Made-up roles that hold control strings.
+    for role in ("a|>\nb", "<|>", "|", "\\|>"):
+        df = spark.createDataFrame([(1, 0, role, "x")], "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+        assert chat.format_conversations(df).first().turns_sha256 == hashlib.sha256(f"{role}\nx\n".encode()).hexdigest()
+
+
 def test_quality_facts_match_brute_force():
     rng = random.Random(9)
     for text in [*ODD, None, *(" ".join(rng.choice("ab#\n") for _ in range(rng.randrange(30))) for _ in range(200))]:
@@ -135,6 +141,12 @@ def test_edit_distance_and_items_match_brute_force(spark):
     assert benchmark.find_items(table, tests.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "He asked: is the SKY blue?"), (2, "is the sky bluer"), (3, "basis the sky blue"), (4, "is the sky blu")], "doc_id BIGINT, text STRING")
+    items = spark.createDataFrame([(1, "Is the sky blue?"), (2, "?!"), (3, "")], "item_id BIGINT, text STRING")
+    assert [tuple(r) for r in benchmark.find_items(docs, items).collect()] == [(1, 1, 0)]
+
+
 def test_languages_of_seen_and_unseen_words(spark):
     # Made-up sentences in three languages.
     taught = [("the cat and the dog are in the house", "en"), ("der hund und die katze sind im haus", "de"),
