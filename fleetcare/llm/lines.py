@@ -64,33 +64,44 @@ def _may_match(a: str, b: str, percent: int) -> Column:
             & ((100 + percent) * differing <= (100 - percent) * (n_a + n_b)))
 
 
-def _leaders(sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Pairs (a, b) of a set b and an earlier one of its group that may match it; at most one for each b.
+def _led(sets: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a set b and an earlier `head` that has the same `word` and may match it."""
+    return (sets.join(heads, "word").where((F.col("set_key") != F.col("head.set_key")) & (F.col("head.doc_id") <= F.col("doc_id"))
+                                           & _may_match("", "head.", percent))
+            .select(F.col("head.set_key").alias("a"), F.col("set_key").alias("b")).distinct())
 
-    Sets are grouped by the last two words of their prefixes. Rare words that set a copy apart come first in its
-    prefix, so copies share these. In each round the earliest set left of every group leads, and those that may
-    match it are done. A group takes part for as long as a quarter of its sets find their leader in a round, so
-    the rounds end soon.
+
+def _leaders(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a set b and the earliest one with the same word, for each of the last two words of its prefix.
+
+    Rare words that set a copy apart come first in its prefix, so copies share the last ones.
+    """
+    met = (sets.select("set_key", "n", F.col("at.doc_id").alias("doc_id"), "parity", F.explode(F.slice(F.reverse("prefix"), 1, 2)).alias("word"))
+           .repartition("word"))
+    return _led(met, met.groupBy("word").agg(F.min(F.struct("doc_id", "set_key", "n", "parity")).alias("head")), percent)
+
+
+def _central(sets: DataFrame, settled: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs (a, b) of a set b that is not settled and an earlier one that settled several others.
+
+    In a large group of near copies such a set is most likely nearer to the text that all were made from than they are
+    to each other. For every word of its prefixes, the one that settled the most leads.
     """
-    spark, done, k = sets.sparkSession, None, 0
-    left = sets.select("set_key", "n", F.col("at.doc_id").alias("doc_id"), "parity", F.xxhash64(F.slice(F.reverse("prefix"), 1, 2)).alias("words"))
-    while True:
-        heads = left.groupBy("words").agg(F.min(F.struct("doc_id", "set_key", "n", "parity")).alias("head"))
-        (left.join(heads, "words").where(F.col("set_key") != F.col("head.set_key"))
-         .select(*left.columns, F.col("head.set_key").alias("a"), _may_match("", "head.", percent).alias("near"))
-         .write.parquet(f"{folder}/{k}"))
-        judged = spark.read.parquet(f"{folder}/{k}")
-        found = judged.where("near").select("a", F.col("set_key").alias("b"))
-        done = found if done is None else done.unionAll(found)
-        busy = judged.groupBy("words").agg(F.count_if("near").alias("hits"), F.count("*").alias("all")).where("4 * hits >= all AND hits < all")
-        left = judged.where("NOT near").join(busy, "words", "left_semi").select(*left.columns)
-        if left.isEmpty():
-            return done
-        k += 1
+    hits = settled.groupBy(F.col("match").alias("set_key")).agg(F.count("*").alias("hits")).where("hits >= 4")
+    posted = sets.select("set_key", "n", F.col("at.doc_id").alias("doc_id"), "parity", F.explode("prefix").alias("word"))
+    (posted.join(hits, "set_key").groupBy("word").agg(F.max(F.struct("hits", "doc_id", "set_key", "n", "parity")).alias("head"))
+     .write.parquet(folder))
+    heads = sets.sparkSession.read.parquet(folder)
+    sieve = F.pmod("word", F.lit(SIEVE)).alias("bucket")  # keeps most words out of the shuffle
+    met = posted.withColumn("bucket", sieve).join(F.broadcast(heads.select(sieve).distinct()), "bucket", "left_semi")
+    return _led(met, heads, percent).join(settled.select(F.col("set_key").alias("b")), "b", "left_anti").select("a", "b")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
-    """The later set of each pair (a, b) whose whole lines are similar enough, by 64-bit word fingerprints: (set_key)."""
+    """Later sets of the pairs (a, b) whose whole lines are similar enough, by 64-bit word fingerprints: (set_key, match).
+
+    A set has one row, with the first of the earlier sets that it matches.
+    """
     spark = docs.sparkSession
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -105,8 +116,10 @@ def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, f
     both = (pairs.join(texts.select(F.col("set_key").alias("a"), F.col("at").alias("at_a"), F.col("words").alias("words_a")), "a")
             .join(texts.select(F.col("set_key").alias("b"), F.col("at").alias("at_b"), F.col("words").alias("words_b")), "b"))
     shared = F.size(F.array_intersect("words_a", "words_b"))
+    a, b = (F.struct(F.col(f"at_{x}").alias("at"), F.col(x).alias("key")) for x in "ab")
     return (both.where(100 * shared >= percent * (F.size("words_a") + F.size("words_b") - shared))
-            .select(F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("set_key")).distinct())
+            .select(F.least(a, b).alias("match"), F.greatest(a, b)["key"].alias("set_key"))
+            .groupBy("set_key").agg(F.min("match")["key"].alias("match")))
 
 
 def similar_lines(docs: DataFrame, percent: int = 80, min_words: int = 4) -> DataFrame:
@@ -124,9 +137,9 @@ def similar_lines(docs: DataFrame, percent: int = 80, min_words: int = 4) -> Dat
     few words. Lengths and the places of the shared words rule out most pairs
     before any text is compared.
 
-    Each set is first compared with one earlier set that shares some of its rarer words.
-    That settles most lines of a large group of near copies, which then need not meet
-    all others.
+    Each set is first compared with the earliest sets that share some of its rarer words,
+    then with those that settled several others. That settles most lines of a large group
+    of near copies, which then need not meet all others.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "lines")
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
@@ -144,8 +157,11 @@ def similar_lines(docs: DataFrame, percent: int = 80, min_words: int = 4) -> Dat
     sets = spark.read.parquet(f"{folder}/sets")
 
     pairable = sets.where((F.col("n") >= min_words) & (100 * F.col("n") >= percent * (F.col("n") + 1)))  # a smaller set matches itself alone
-    _confirm(_leaders(pairable, percent, f"{folder}/leaders"), sets, docs, percent, f"{folder}/heads").write.parquet(f"{folder}/settled")
-    settled = spark.read.parquet(f"{folder}/settled")
+    _confirm(_leaders(pairable, percent), sets, docs, percent, f"{folder}/leaders").write.parquet(f"{folder}/settled/step=1")
+    settled = spark.read.parquet(f"{folder}/settled/step=1")
+    central = _central(pairable, settled, percent, f"{folder}/heads")
+    _confirm(central, sets, docs, percent, f"{folder}/central").write.parquet(f"{folder}/settled/step=2")
+    settled = spark.read.parquet(f"{folder}/settled").select("set_key")
 
     # A settled set has a negative size: it fits as the earlier of a pair, but never as the later one. Both sides of
     # the join use the same columns and no filter of their own, so the words are shuffled once.
@@ -160,7 +176,7 @@ def similar_lines(docs: DataFrame, percent: int = 80, min_words: int = 4) -> Dat
                     & _may_match("a.", "b.", percent)
                     & ((100 + percent) * (left + common - 1) >= percent * (F.col("a.n") + F.col("b.n"))))
              .groupBy(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).count().where(F.col("count") >= common).select("a", "b"))
-    similar = _confirm(pairs, sets, docs, percent, f"{folder}/rest").unionAll(settled).distinct()
+    similar = _confirm(pairs, sets, docs, percent, f"{folder}/rest").select("set_key").unionAll(settled)
 
     # stored, so that its size decides whether all lines must be shuffled to meet it
     (sets.where("copies > 1").select("set_key", F.col("at").alias("first"), F.lit(False).alias("similar"))

@@ -7,6 +7,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from fleetcare.llm import lines as lines_module
 from fleetcare.llm.components import components
 from fleetcare.llm.lines import drop_lines, similar_lines
 from fleetcare.llm.near_duplicates import group_near_duplicates
@@ -118,6 +119,24 @@ def test_similar_lines_match_brute_force(spark, percent):
         assert left.get(i, "") == kept
 
 
+def test_few_near_copies_of_a_line_meet_all_others(spark, monkeypatch, scratch_dir):
+    rng = random.Random(5)
+    original = [f"w{k}" for k in range(70)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 200):
+        words = list(original)
+        for k in rng.sample(range(70), rng.randrange(1, 7)):
+            words[k] = f"edit{i}x{k}"
+        rows.append((i, " ".join(words)))
+    monkeypatch.setattr(lines_module, "new_work_dir", lambda *_: scratch_dir)
+    assert {tuple(r) for r in similar_lines(table(spark, rows)).collect()} == {(i, 0) for i in range(1, 200)}
+    assert spark.read.parquet(f"{scratch_dir}/rest/pairs").count() < 200 * 199 / 2 / 8
+
+
+def test_similar_lines_take_an_empty_table(spark):
+    assert similar_lines(table(spark, [(1, "a b c d e f")]).limit(0)).count() == 0
+
+
 def test_short_lines_go_when_repeated(spark):
     rows = [(1, "All rights reserved.\n\none"), (2, "All rights reserved.\n\nAll rights"), (3, "reserved. rights All\none\n \t")]
     assert {tuple(r) for r in similar_lines(table(spark, rows)).collect()} == {(2, 0), (3, 0), (3, 1)}
