@@ -202,22 +202,37 @@ def _top(scores: DataFrame, by: str, k: int) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _query_words(docs: DataFrame, queries: Queries) -> DataFrame:
+    """Documents reduced to what their scores depend on: (doc_id, size, words).
+
+    `size` counts all terms; `words` has those that queries use, each as often as the
+    document does. They are sorted, so repeated ones compress well in a shuffle.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            terms, known = [term_text(t).split() for t in batch.column(1).to_pylist()], queries.number
+            words = [b" ".join(sorted(t for t in each if t in known)).decode() for each in terms]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "size": pa.array(map(len, terms), pa.int64()), "words": pa.array(words, pa.string())})
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id BIGINT, size BIGINT, words STRING")
+
+
 def _score(docs: DataFrame, pairs: DataFrame, queries: Queries, folder: str) -> DataFrame:
-    """Exact scores above 0 of pairs: (item_id, doc_id, score)."""
+    """Exact scores above 0 of pairs, from the `_query_words` of all documents: (item_id, doc_id, score)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = []
-            for doc_id, text, items in zip(*(c.to_pylist() for c in batch.columns)):
-                terms = term_text(text).split()
-                counts = Counter(terms)
-                found += [(i, doc_id, queries.score(i, counts, len(terms))) for i in items]
+            for doc_id, size, words, items in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = Counter(words.encode().split())
+                found += [(i, doc_id, queries.score(i, counts, size)) for i in items]
             items, ids, scores = zip(*found) if found else ((),) * 3
             yield pa.RecordBatch.from_pydict({"item_id": pa.array(items, pa.int64()), "doc_id": pa.array(ids, pa.int64()), "score": pa.array(scores, pa.int64())})
 
     pairs.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")).write.parquet(folder)
     wanted = docs.sparkSession.read.parquet(folder)  # stored, so that its size decides how it is joined
-    return docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "items").mapInArrow(
+    return docs.join(wanted, "doc_id").select("doc_id", "size", "words", "items").mapInArrow(
         run, "item_id BIGINT, doc_id BIGINT, score BIGINT").where("score > 0")
 
 
@@ -266,11 +281,13 @@ def search(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
         rows = weighed.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         if rows:
             queries = Queries(rows, total.docs, total.uses)
+            _query_words(docs, queries).write.parquet(f"{folder}/words-{block}")
+            reduced = spark.read.parquet(f"{folder}/words-{block}")
             likely = _top(signed.mapInArrow(_best(queries, k), BOUNDED), "bound", k)
-            floors = _top(_score(docs, likely, queries, f"{folder}/likely-{block}"), "score", k).where(F.col("rank") == k)
+            floors = _top(_score(reduced, likely, queries, f"{folder}/likely-{block}"), "score", k).where(F.col("rank") == k)
             least = {r.item_id: r.score for r in floors.collect()}
             open_pairs = signed.mapInArrow(_not_excluded(queries, least), BOUNDED)
-            found = found.unionAll(_top(_score(docs, open_pairs, queries, f"{folder}/open-{block}"), "score", k).select(*found.columns))
+            found = found.unionAll(_top(_score(reduced, open_pairs, queries, f"{folder}/open-{block}"), "score", k).select(*found.columns))
     return found
 
 

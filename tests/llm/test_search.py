@@ -45,3 +45,20 @@ def test_ranking_matches_brute_force(spark, monkeypatch):
         monkeypatch.setattr(module, "QUERY_TERMS", block)
         assert sorted(tuple(r) for r in search(table, queries, 20).collect()) == want
     assert search(table.limit(0), queries).count() == 0 and search(table, queries.limit(0)).count() == 0
+
+
+def test_texts_stay_out_of_the_shuffles(spark):
+    # Invented texts, with a repeated id, missing values and one without words of the query.
+    docs = spark.createDataFrame([(1, "the Cat, the dog"), (1, "cat"), (2, None), (None, "cat"), (3, "fish"), (4, "")], "doc_id BIGINT, text STRING")
+    queries = spark.createDataFrame([(1, "dog the cat")], "item_id BIGINT, text STRING")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = search(docs, queries)
+        plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+        rows = [(r.item_id, r["rank"], r.doc_id) for r in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan)
+    assert any("doc_id" in columns for columns in shuffled) and not any("text" in columns for columns in shuffled)
+    assert rows == [(1, 1, 1), (1, 2, 1)]
