op6_toxicity: read only texts with a known term clause by clause

Symptom: scoring texts for toxicity took far more CPU time than reading them, nearly all of it in Python.
Evidence: over 0.51 GB, 151 of the task seconds went into the stage that scores every document. It split each text with a regular expression and classified every word, though most texts have no term of the model.
Fix: a text's distinct words are first checked for terms, most by their first letters alone, and ASCII texts are split without the regular expression. Only texts with a term are read clause by clause. Scores stay the same.
Effect: at 0.6 GB of input CPU 374 -> 332 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2138 -> 1325 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 45 -> 26 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 232 -> 196 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import product
 
 import numpy as np
@@ -17,6 +17,8 @@ from fleetcare.llm.text import DOCUMENTS, LABELS, held_out, read, slices
 from fleetcare.session import shared_dir
 
 _TOKEN = re.compile(r"[^\W\d_]+|[.,;:!?\n]")
+#: Turns everything but letters into blanks, for texts of ASCII characters.
+_LETTERS = {c: chr(c) if chr(c).isalpha() else " " for c in range(128)}
 #: Cue words in English, German, French and Spanish.
 TARGETS = frozenset("you your he she they him her them du dich ihr euch sie tu te toi vous ils elles usted tú ellos ellas".split())
 NEGATIONS = frozenset("not no never nor cannot nicht kein keine nie pas jamais ni nunca jamás".split())
@@ -69,6 +71,20 @@ class ToxicityModel:
         self.sizes = sorted({len(t) - 1 for t in terms if t[-1] == "*"})
         self.coefficients = coefficients
         self.memo: dict[str, tuple[str, float]] = {}
+        self.least = min(self.sizes, default=0)
+        self.starts = {t[: self.least] for t in terms if t[-1] == "*"}
+
+    def _has_weight(self, text: str) -> bool:
+        """Whether a text in lower case has any term. Most words are ruled out by their first letters."""
+        words = set(text.translate(_LETTERS).split() if text.isascii() else _TOKEN.findall(text))
+        terms, starts, least = self.terms, self.starts, self.least
+        likely = [w for w in words if w[:least] in starts or w in terms]
+        self._remember(likely)
+        return any(self.memo[w][1] for w in likely)
+
+    def _remember(self, tokens: Iterable[str]) -> None:
+        for token in set(tokens).difference(self.memo):
+            self.memo[token] = self._classify(token)
 
     def _classify(self, token: str) -> tuple[str, float]:
         weight = max([self.terms.get(token, 0.0), *(self.terms.get(token[:n] + "*", 0.0) for n in self.sizes if len(token) > n)])
@@ -80,23 +96,25 @@ class ToxicityModel:
         return ".", 0.0
 
     def matches(self, text: str | None) -> np.ndarray:
-        """For each kind of match, the summed weight of its terms over all clauses, on a log scale."""
+        """For each kind of match, the summed weight of its terms over all clauses, on a log scale.
+
+        Only texts with a term are read clause by clause.
+        """
+        text, found = text.lower() if text else "", np.zeros(len(KINDS))
         if len(self.memo) > 200_000:
             self.memo.clear()
-        tokens = _TOKEN.findall(text.lower()) if text else []
-        for token in set(tokens).difference(self.memo):
-            self.memo[token] = self._classify(token)
-        found = np.zeros(len(KINDS))
-        read = [self.memo[t] for t in tokens]
-        if any(weight for _, weight in read):
-            state = 0
-            for token, (symbol, weight) in zip(tokens, read):
-                if token in ".,;:!?\n":
-                    state = 0
-                    continue
-                state, kind = GRAMMAR[state, symbol]
-                if weight:
-                    found[KINDS.index(kind)] += weight
+        if not self._has_weight(text):
+            return found
+        tokens, state = _TOKEN.findall(text), 0
+        self._remember(tokens)
+        for token in tokens:
+            if token in ".,;:!?\n":
+                state = 0
+                continue
+            symbol, weight = self.memo[token]
+            state, kind = GRAMMAR[state, symbol]
+            if weight:
+                found[KINDS.index(kind)] += weight
         return np.log1p(found)
 
     def score(self, text: str | None) -> float:

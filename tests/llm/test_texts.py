@@ -169,6 +169,16 @@ def test_a_language_with_one_short_text_takes_no_others():
     assert model.predict("Zurk tuk vosp")[0] == "small"
 
 
+def test_only_texts_with_toxic_terms_are_read_word_by_word():
+    # Invented terms and texts, with odd characters around and inside of words.
+    model = toxicity.ToxicityModel({"moron": 5.0, "grubl*": 4.0})
+    for text in (None, "", " \n", "Just a plain text, with no such word.", "Öde Wörter; não!", "mor_on m0ron moróns grub-l"):
+        assert not model.matches(text).any()
+    assert not model.memo
+    kinds = lambda text: [toxicity.KINDS[k] for k in np.flatnonzero(model.matches(text))]
+    assert [kinds(t) for t in ("2MORON3", "é_moron", "GRUBLER²", "you, Moron", "you\x1cmoron", "grubl")] == [["I"], ["I"], ["I"], ["I"], ["I>"], []]
+
+
 def test_toxic_grammar_and_held_out_accuracy(spark):
     model = toxicity.ToxicityModel({"moron": 5.0, "grubl*": 4.0})
     kinds = lambda text: {toxicity.KINDS[k] for k in np.flatnonzero(model.matches(text))}
